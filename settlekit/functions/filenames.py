@@ -57,7 +57,7 @@ def candidate_date(name: Column | str, strategy: str) -> Column:
         parts = F.split(n, "_")
         k = F.size(parts)
         item = F.when(k >= 4, F.try_element_at(parts, k - 1)).when(k == 3, F.try_element_at(parts, F.lit(3)))
-        return F.when(item.rlike(r"^[0-9]{6}$"), F.try_to_date(F.concat(F.lit("20"), item), F.lit("yyyyMMdd")))
+        return F.when(item.rlike(r"^[0-9]{6}$"), F.try_to_date(F.concat(F.lit("20"), item), "yyyyMMdd"))
     if strategy == "run_date":
         return F.lit(None).cast("date")
     raise ValueError(f"unknown file-date strategy {strategy!r}; expected one of {STRATEGIES}")
