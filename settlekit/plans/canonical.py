@@ -18,6 +18,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Run date used when a job is not given one: the day after the business dates of the landed
+# feeds. Nothing reads the clock, so reruns give the same output.
+DEFAULT_RUN_DATE = "2025-05-01"
+
 DATE_UNREADABLE = "date_unreadable"
 KEY_MISSING = "key_missing"
 
