@@ -41,4 +41,4 @@ def clean_amount(c: Column | str) -> Column:
 
 def format_amount(c: Column | str) -> Column:
     """Two-decimal text of an amount, as written to output files."""
-    return F.format_string("%.2f", col_of(c))
+    return col_of(c).cast("decimal(38,2)").cast("string")

@@ -103,37 +103,50 @@ def excel_serial_date(c: Column) -> Column:
     return F.when(valid, F.date_add(F.lit(EXCEL_EPOCH).cast("date"), shift))
 
 
+# Marks a text a rule rewrote into canonical form (a control character partners never send).
+_MARK = "\u0001"
+
+
+def _rewrite(s: Column, pattern: str, template: str, fmt: str) -> Column:
+    """Date from one start-anchored rule: one regex pass rewrites a match into ``fmt`` text."""
+    r = F.regexp_replace(s, "(?s)" + pattern + ".*$", _MARK + template)
+    return F.when(r.startswith(_MARK), F.try_to_date(F.substring(r, 2, 40), fmt))
+
+
+def _alternation(names: list[str]) -> str:
+    return "(" + "|".join(n.replace(".", "\\.") for n in names) + ")"
+
+
 def parse_mixed_date(c: Column | str) -> Column:
-    """The first real date any rule gives for the text, else null."""
+    """The first real date any rule gives for the text, else null.
+
+    Each rule is a single regex rewrite into ``yyyy-M-d`` (or ``yyyy-MMM-d``) followed by a
+    strict ``try_to_date``; English month abbreviations sit in the regex itself, so matching
+    stays case-sensitive even though Spark's month-name parsing is not.
+    """
     s = col_of(c).cast("string")
-    twelve = F.when(s.rlike(r"^[0-9]{12}$"), F.try_to_date(F.substring(s, 1, 8), "yyyyMMdd"))
-    eight = F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, "yyyyMMdd"))
-
-    d_mon_y = _three_part(s, r"^([0-9]{1,2})[-/]([A-Za-z]+)[-/]([0-9]{4})", (3, 2, 1), english_month)
-    mon_d_y = _three_part(s, r"^([A-Za-z]+)[-/]([0-9]{1,2})[-/]([0-9]{4})", (3, 1, 2), english_month)
-
-    ab = r"^([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{4})"
-    a = _int(_grp(s, ab, 1))
-    b = _int(_grp(s, ab, 2))
-    yr = _int(_grp(s, ab, 3))
-    a_b_y = F.when(
-        s.rlike(ab),
-        F.when(b > 12, ymd(yr, a, b)).otherwise(ymd(yr, b, a)),
-    )
-    y_m_d = _three_part(s, r"^([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})", (1, 2, 3))
-    thai = _three_part(s, r"^([0-9]{1,2})\s*([฀-๿.]+?)\s*([0-9]{4})", (3, 2, 1), thai_month)
-    d_mon_y_sp = _three_part(s, r"^([0-9]{1,2})\s+([A-Za-z]+)\s+([0-9]{4})", (3, 2, 1), english_month)
-
-    dotted_full = _three_part(s, r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})", (3, 2, 1))
-    short = r"^([0-9]{1,2})[./]([0-9]{1,2})[./]([0-9]{1,2})(?![0-9])"
-    short_y = F.when(s.rlike(short), ymd(F.concat(F.lit("20"), F.lpad(_grp(s, short, 3), 2, "0")).cast("int"),
-                                         _int(_grp(s, short, 2)), _int(_grp(s, short, 1))))
-    timed = r"^([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{1,2})\s*[0-9]{2}:[0-9]{2}"
-    timed_y = F.when(s.rlike(timed), ymd(F.concat(F.lit("20"), F.lpad(_grp(s, timed, 3), 2, "0")).cast("int"),
-                                         _int(_grp(s, timed, 2)), _int(_grp(s, timed, 1))))
+    mon = _alternation(ENGLISH_MONTHS)
+    thai_pattern = r"^([0-9]{1,2})\s*" + _alternation(THAI_MONTHS_FULL + THAI_MONTHS_ABBR) + r"\s*([0-9]{4})"
+    thai_month_no = thai_month(F.regexp_extract(s, thai_pattern, 2))
+    thai = F.when(thai_month_no.isNotNull(), ymd(_int(F.regexp_extract(s, thai_pattern, 3)), thai_month_no,
+                                                 _int(F.regexp_extract(s, thai_pattern, 1))))
+    d, sep = "([0-9]{1,2})", "[-/]"
     return F.coalesce(
-        twelve, eight, excel_serial_date(s), d_mon_y, mon_d_y, a_b_y, y_m_d, thai, d_mon_y_sp,
-        F.coalesce(dotted_full, short_y), timed_y,
+        _rewrite(s, r"^([0-9]{8})[0-9]{4}$", "$1", "yyyyMMdd"),
+        _rewrite(s, r"^([0-9]{8})$", "$1", "yyyyMMdd"),
+        excel_serial_date(s),
+        _rewrite(s, rf"^{d}{sep}{mon}{sep}([0-9]{{4}})", "$3-$2-$1", "yyyy-MMM-d"),
+        _rewrite(s, rf"^{mon}{sep}{d}{sep}([0-9]{{4}})", "$3-$1-$2", "yyyy-MMM-d"),
+        _rewrite(s, rf"^{d}{sep}{d}{sep}([0-9]{{4}})", "$3-$2-$1", "yyyy-M-d"),
+        _rewrite(s, rf"^{d}{sep}([0-9]{{1,2}}){sep}([0-9]{{4}})", "$3-$1-$2", "yyyy-M-d"),
+        _rewrite(s, rf"^([0-9]{{4}}){sep}{d}{sep}{d}", "$1-$2-$3", "yyyy-M-d"),
+        thai,
+        _rewrite(s, rf"^{d}\s+{mon}\s+([0-9]{{4}})", "$3-$2-$1", "yyyy-MMM-d"),
+        _rewrite(s, r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})", "$3-$2-$1", "yyyy-M-d"),
+        _rewrite(s, r"^([0-9]{1,2})[./]([0-9]{1,2})[./]([0-9]{2})(?![0-9])", "20$3-$2-$1", "yyyy-M-d"),
+        _rewrite(s, r"^([0-9]{1,2})[./]([0-9]{1,2})[./]([0-9])(?![0-9])", "200$3-$2-$1", "yyyy-M-d"),
+        _rewrite(s, rf"^{d}{sep}{d}{sep}([0-9]{{2}})\s*[0-9]{{2}}:[0-9]{{2}}", "20$3-$2-$1", "yyyy-M-d"),
+        _rewrite(s, rf"^{d}{sep}{d}{sep}([0-9])\s*[0-9]{{2}}:[0-9]{{2}}", "200$3-$2-$1", "yyyy-M-d"),
     )
 
 
