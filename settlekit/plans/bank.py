@@ -254,6 +254,14 @@ def normalize_baac_statement(rows: DataFrame, run_date: dt.date | str = DEFAULT_
     return accepted(annotate_baac_statement(rows, run_date), cols)
 
 
+def buddhist_dates(rows: DataFrame, text_col: str = "thai_text") -> DataFrame:
+    """Six-digit Buddhist-era yyMMdd texts read as dates, with status ok or rejected."""
+    parsed = parse_buddhist_yymmdd(text_col)
+    return distinct_lines(rows).select(
+        "file_name", "line_no", F.col(text_col).alias("thai_text"), parsed.alias("parsed_date"),
+        F.when(parsed.isNotNull(), F.lit("ok")).otherwise(F.lit("rejected")).alias("status"))
+
+
 NO_DATA_SENTINEL = "NO DATA IN REPORT"
 
 

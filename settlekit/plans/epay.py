@@ -60,9 +60,14 @@ def normalize_gateway_payments(payments: DataFrame, rules: GatewayRules = Gatewa
     return accepted(annotate_gateway_payments(payments, rules), GATEWAY_COLUMNS + CANONICAL)
 
 
-def unsuccessful_payments(payments: DataFrame) -> DataFrame:
-    """The export of unsuccessful payments: lines the gateway never referenced."""
-    return payments.where(F.col("payment_gw_ref").isNull())
+# Output-name prefixes of the internal exports of successful and unsuccessful payments.
+SUCCESS_PREFIX = "local_merchant_epay"
+UNSUCCESS_PREFIX = "local_unsuccess_merchant_epay"
+
+
+def normalize_unsuccessful_payments(export: DataFrame) -> DataFrame:
+    """The unsuccessful-payment export under the internal gateway rules (same labels and keys)."""
+    return normalize_gateway_payments(export).select("file_name", "line_no", *CANONICAL)
 
 
 def annotate_wechat_alipay(partner_rows: DataFrame) -> DataFrame:
@@ -211,12 +216,6 @@ def epay_internal_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_gateway_payments(read_table(spark, data_dir, "gateway_payments"))
 
 
-def epay_unsuccessful_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same rules over the unsuccessful-payment export."""
-    d = unsuccessful_payments(distinct_lines(read_table(spark, data_dir, "gateway_payments")))
-    return normalize_gateway_payments(d).select("file_name", "line_no", *CANONICAL)
-
-
 def epay_wallet_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_wallet_settlements(read_table(spark, data_dir, "wallet_settlements"))
 

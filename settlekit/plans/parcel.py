@@ -55,11 +55,6 @@ def normalize_parcel_txns(txns: DataFrame, run_date: dt.date | str) -> DataFrame
     return accepted(annotate_parcel_txns(txns, run_date), cols)
 
 
-def dropoff_rows(txns: DataFrame) -> DataFrame:
-    """Parcels that are not shipped with the FLASH courier: the drop-off export."""
-    return txns.where(~flash_like(F.col("sub_product_name")))
-
-
 def normalize_dropoff_internal(export: DataFrame, run_date: dt.date | str) -> DataFrame:
     """Internal drop-off export (``tracking_code, trns_date``): zero-amount records."""
     c = F.col

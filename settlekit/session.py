@@ -29,6 +29,7 @@ def build_session(master: str = "local[*]", app: str = "settlekit", **extra: str
     builder = SparkSession.builder.master(master).appName(app)
     conf = {
         "spark.ui.enabled": "false",
+        "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
         **JOB_CONF,
         **extra,
