@@ -19,8 +19,9 @@ SHEET_KEY = ["file_name", "sheet_index"]
 
 
 def distinct_grid(grid: DataFrame) -> DataFrame:
-    """One row per sheet row; repeated copies of a row collapse."""
-    return grid.dropDuplicates(["file_name", "sheet_index", "row_no"])
+    """Grid rows as delivered: the workbook reader emits each sheet row exactly once, so no
+    de-duplication shuffle is needed here."""
+    return grid
 
 
 def files_starting(grid: DataFrame, prefix: str) -> DataFrame:

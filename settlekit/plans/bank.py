@@ -98,12 +98,11 @@ def annotate_scb_statement(lines: DataFrame, pos_account: int = 5556667778,
     svc = F.when(is_pos, F.lit("SCBDEPOSITPOS")).otherwise(F.lit("SCBDEPOSIT"))
     fee = F.when(code == "CW", F.coalesce(c("_next_fee"), ZERO)).otherwise(
         F.when(is_pos, F.lit(15)).otherwise(F.lit(10)).cast("decimal(18,2)"))
-    parsed = parse_mixed_date("txn_date")
     d = d.withColumns({
-        "rccservice": svc, "rccpkey": day_key(parsed), "rccamount": clean_amount("debit_amount"),
+        "rccservice": svc, "rccamount": clean_amount("debit_amount"),
         "rccfee": fee, "batch_date": batch_date("file_name", "stamp14", run_date),
     })
-    return mark(d, c("txn_date"), parsed)
+    return mark(d, c("txn_date"), parse_mixed_date("txn_date")).withColumn("rccpkey", day_key("source_date"))
 
 
 def normalize_scb_statement(lines: DataFrame, pos_account: int = 5556667778,
@@ -201,12 +200,11 @@ def annotate_bbl_statement(grid: DataFrame, run_date: dt.date | str = DEFAULT_RU
         F.coalesce(c("_next_fee"), ZERO).alias("rccfee"),
         named("Value Date").alias("_date"),
     )
-    parsed = parse_mixed_date("_date")
     d = d.withColumns({
-        "rccservice": F.lit("BBLDEPOSIT"), "rccpkey": day_key(parsed),
+        "rccservice": F.lit("BBLDEPOSIT"),
         "batch_date": batch_date("file_name", "stamp14", run_date),
     })
-    return mark(d, c("_date"), parsed)
+    return mark(d, c("_date"), parse_mixed_date("_date")).withColumn("rccpkey", day_key("source_date"))
 
 
 def normalize_bbl_statement(grid: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:

@@ -50,17 +50,26 @@ def mark(df: DataFrame, date_text: Column, parsed: Column, key_missing: Column |
     """Add ``source_date``, ``_date_text``, ``_reasons`` and ``_rejected``.
 
     ``reject_on`` lists the codes that make this feed reject a row; codes in ``extra`` are
-    feed-specific checks, and always reject.
+    feed-specific checks, and always reject. The date is parsed once per row: the parsed value
+    and the checks are produced by a one-row generator, and filters on generator output stay
+    above it instead of being pushed down with a copy of the parsing expression.
     """
-    out = df.withColumns({
-        "source_date": parsed,
-        "_date_text": date_text,
-        "_reasons": reasons(date_text, parsed, key_missing, extra),
-    })
+    extra = extra or {}
+    checks = F.struct(
+        parsed.alias("source_date"),
+        date_text.cast("string").alias("_date_text"),
+        (key_missing if key_missing is not None else F.lit(False)).alias("_key_missing"),
+        *[cond.alias(f"_x{i}") for i, cond in enumerate(extra.values())],
+    )
+    out = df.select("*", F.inline(F.array(checks)))
+    codes = [F.when(F.col("_date_text").isNull() | F.col("source_date").isNull(), F.lit(DATE_UNREADABLE)),
+             F.when(F.coalesce(F.col("_key_missing"), F.lit(False)), F.lit(KEY_MISSING))]
+    codes += [F.when(F.coalesce(F.col(f"_x{i}"), F.lit(False)), F.lit(code)) for i, code in enumerate(extra)]
+    out = out.withColumn("_reasons", F.array_sort(F.array_compact(F.array(*codes))))
     rej = F.lit(False)
-    for code in tuple(reject_on) + tuple((extra or {}).keys()):
+    for code in tuple(reject_on) + tuple(extra.keys()):
         rej = rej | F.array_contains(F.col("_reasons"), code)
-    return out.withColumn("_rejected", rej)
+    return out.withColumn("_rejected", rej).drop("_key_missing", *[f"_x{i}" for i in range(len(extra))])
 
 
 def accepted(annotated: DataFrame, columns: list[str]) -> DataFrame:

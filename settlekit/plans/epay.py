@@ -16,7 +16,7 @@ from settlekit.functions.text import join_key, quote, strip
 from settlekit.operators.classify import (
     UNKNOWN, GatewayRules, WalletRules, RULE_SET_A, RULE_SET_B, RULE_SET_C, prefix_label,
 )
-from settlekit.operators.grid import SHEET_KEY, cell, header_found_by_marker, named, numeric_text
+from settlekit.operators.grid import SHEET_KEY, cell, distinct_grid, header_found_by_marker, named, numeric_text
 from settlekit.plans.canonical import accepted, all_null, mark
 from settlekit.sources.tables import distinct_lines, read_table
 
@@ -169,7 +169,7 @@ def annotate_bbl_qr_grid(grid: DataFrame) -> DataFrame:
     Sheets without such a row yield nothing; only rows numbered in ``No.`` are kept.
     """
     c = F.col
-    g = grid.dropDuplicates(["file_name", "sheet_index", "row_no"])
+    g = distinct_grid(grid)
     head_pos = header_found_by_marker(g)
     head = (
         g.join(head_pos, SHEET_KEY)

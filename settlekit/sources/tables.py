@@ -43,6 +43,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def distinct_lines(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per delivered line: a file sent twice repeats every line identically."""
-    return df.dropDuplicates(key or LINE_KEY)
+def distinct_lines(df: DataFrame) -> DataFrame:
+    """One row per delivered line.
+
+    A file sent twice repeats every line identically (rows equal in file and line number are
+    copies), so a whole-row ``distinct`` is the same as keeping one row per line key; it runs
+    as a hash aggregate with map-side combining, so many copies of one line never meet in a
+    single task.
+    """
+    return df.distinct()
