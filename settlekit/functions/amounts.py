@@ -42,3 +42,8 @@ def clean_amount(c: Column | str) -> Column:
 def format_amount(c: Column | str) -> Column:
     """Two-decimal text of an amount, as written to output files."""
     return col_of(c).cast("decimal(38,2)").cast("string")
+
+
+def zero_amount() -> Column:
+    """0.00 as an amount."""
+    return F.lit(0).cast(AMOUNT_TYPE)

@@ -41,9 +41,9 @@ def cell(i: int | Column) -> Column:
     return F.get(F.col("cells"), idx)
 
 
-def all_cells_null(cells: Column = F.col("cells")) -> Column:
+def all_cells_null(cells: Column | None = None) -> Column:
     """True when no cell holds a value (an empty cell list counts as blank)."""
-    return F.size(F.array_compact(cells)) == 0
+    return F.size(F.array_compact(F.col("cells") if cells is None else cells)) == 0
 
 
 def sheet_last_row(grid: DataFrame) -> DataFrame:

@@ -12,9 +12,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.functions.amounts import clean_amount
+from settlekit.functions.amounts import clean_amount, zero_amount
 from settlekit.functions.dates import day_key, parse_buddhist_yymmdd, parse_mixed_date, parse_month_first_timestamp
 from settlekit.functions.filenames import batch_date
+from settlekit.functions.sql_text import amount_sql, date_sql, strip_sql
 from settlekit.functions.text import strip
 from settlekit.operators.fees import join_fee_rows, next_row_value
 from settlekit.operators.filters import ColumnRule, apply_rule_chain
@@ -24,7 +25,6 @@ from settlekit.operators.grid import (
 from settlekit.plans.canonical import DEFAULT_RUN_DATE, accepted, all_null, mark
 from settlekit.sources.tables import distinct_lines, read_table
 
-ZERO = F.lit(0).cast("decimal(18,2)")
 RECORD = ["rccservice", "rccpkey", "rccamount", "rccfee", "source_date", "batch_date"]
 KEY_DATE_UNREADABLE = "key_date_unreadable"
 
@@ -96,7 +96,7 @@ def annotate_scb_statement(lines: DataFrame, pos_account: int = 5556667778,
     d = d.where((code == "CW") | deposit)
     is_pos = F.coalesce(strip("account_number").try_cast("bigint") == F.lit(pos_account), F.lit(False))
     svc = F.when(is_pos, F.lit("SCBDEPOSITPOS")).otherwise(F.lit("SCBDEPOSIT"))
-    fee = F.when(code == "CW", F.coalesce(c("_next_fee"), ZERO)).otherwise(
+    fee = F.when(code == "CW", F.coalesce(c("_next_fee"), zero_amount())).otherwise(
         F.when(is_pos, F.lit(15)).otherwise(F.lit(10)).cast("decimal(18,2)"))
     d = d.withColumns({
         "rccservice": svc, "rccamount": clean_amount("debit_amount"),
@@ -115,7 +115,7 @@ def next_row_fees(lines: DataFrame, txn_code: str = "CW", fee_code: str = "FE")
     """Each transaction line with the amount of the immediately following fee line, else 0.00."""
     d = statement_lines_with_next_fee(lines, fee_code).where(strip("transaction_code") == txn_code)
     return d.select("file_name", "line_no", clean_amount("debit_amount").alias("amount"),
-                    F.coalesce(F.col("_next_fee"), ZERO).alias("fee"))
+                    F.coalesce(F.col("_next_fee"), zero_amount()).alias("fee"))
 
 
 def group_amounts(lines: DataFrame, codes: tuple[str, ...] = ("CW", "FE")) -> DataFrame:
@@ -149,7 +149,7 @@ def annotate_ktb_statement(grid: DataFrame, run_date: dt.date | str = DEFAULT_RU
         "file_name", "row_no",
         F.get(F.split(desc, "/"), 1).alias("rccpkey"),
         clean_amount(named("Amount")).alias("rccamount"),
-        F.coalesce(c("_next_fee"), ZERO).alias("rccfee"),
+        F.coalesce(c("_next_fee"), zero_amount()).alias("rccfee"),
         named("Date").alias("_date"),
     ).withColumns({
         "rccservice": F.lit("KTBDEPOSIT"),
@@ -197,7 +197,7 @@ def annotate_bbl_statement(grid: DataFrame, run_date: dt.date | str = DEFAULT_RU
     d = body.where(strip(named("Description")) == "MISCELLANEOUS PAYMENT").select(
         "file_name", "row_no",
         clean_amount(named("Debit")).alias("rccamount"),
-        F.coalesce(c("_next_fee"), ZERO).alias("rccfee"),
+        F.coalesce(c("_next_fee"), zero_amount()).alias("rccfee"),
         named("Value Date").alias("_date"),
     )
     d = d.withColumns({
@@ -322,3 +322,45 @@ def filter_rule_chain_job(spark: SparkSession, data_dir: str,
     d = read_table(spark, data_dir, "scb_statement_lines")
     return apply_rule_chain(d, rules).select(
         "file_name", "line_no", "account_number", "txn_date", "transaction_code", "description", "debit_amount")
+
+
+# Reference SQL (DuckDB) stating what the statement-line jobs return.
+_SCB_LINES_SQL = f"""
+d AS (SELECT DISTINCT * FROM scb_statement_lines),
+n AS (SELECT d.*, CASE WHEN {strip_sql('nx.transaction_code')} = 'FE' THEN {amount_sql('nx.debit_amount')} END AS next_fee
+      FROM d LEFT JOIN d AS nx ON nx.file_name = d.file_name AND nx.line_no = d.line_no + 1)"""
+
+BANK_SCB_NORMALIZE_SQL = f"""
+WITH {_SCB_LINES_SQL},
+k AS (SELECT *, {strip_sql('transaction_code')} AS code,
+        coalesce(try_cast({strip_sql('account_number')} AS BIGINT) = 5556667778, false) AS is_pos,
+        {date_sql('txn_date')} AS sd FROM n)
+SELECT file_name, line_no, account_number, transaction_code,
+  CASE WHEN is_pos THEN 'SCBDEPOSITPOS' ELSE 'SCBDEPOSIT' END AS rccservice,
+  strftime(sd, '%Y%m%d') AS rccpkey, {amount_sql('debit_amount')} AS rccamount,
+  CASE WHEN code = 'CW' THEN coalesce(next_fee, 0) WHEN is_pos THEN 15 ELSE 10 END::DECIMAL(18,2) AS rccfee,
+  sd AS source_date,
+  coalesce(CAST(try_strptime(substr(regexp_extract(file_name, '_([0-9]{{14}})[._]', 1), 1, 8), '%Y%m%d') AS DATE),
+           DATE '{DEFAULT_RUN_DATE}') AS batch_date
+FROM k WHERE (code = 'CW' OR (code = 'XW' AND contains(lower(description), 'deposit'))) AND sd IS NOT NULL
+"""
+
+WINDOW_NEXT_ROW_FEE_SQL = f"""
+WITH {_SCB_LINES_SQL}
+SELECT file_name, line_no, {amount_sql('debit_amount')} AS amount, coalesce(next_fee, 0)::DECIMAL(18,2) AS fee
+FROM n WHERE {strip_sql('transaction_code')} = 'CW'
+"""
+
+AGG_GROUP_AMOUNT_SQL = f"""
+SELECT file_name, txn_date, code AS transaction_code, sum({amount_sql('debit_amount')})::DECIMAL(18,2) AS amount,
+  count(*) AS rows
+FROM (SELECT DISTINCT * FROM scb_statement_lines), LATERAL (SELECT {strip_sql('transaction_code')} AS code)
+WHERE code IN ('CW', 'FE') AND file_name IS NOT NULL AND txn_date IS NOT NULL
+GROUP BY file_name, txn_date, code
+"""
+
+FILTER_RULE_CHAIN_SQL = f"""
+SELECT file_name, line_no, account_number, txn_date, {strip_sql('transaction_code')} AS transaction_code, description,
+  debit_amount
+FROM scb_statement_lines WHERE {strip_sql('transaction_code')} IN ('CW', 'FE')
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from settlekit.functions.amounts import clean_amount
 from settlekit.functions.dates import parse_mixed_date
 from settlekit.functions.filenames import batch_date, bill_cycle, bill_cycle_no
+from settlekit.functions.sql_text import amount_sql, date_sql
 from settlekit.functions.text import join_key, quote
 from settlekit.operators.classify import COURIER_ALIASES, RECONCILED_COURIERS, recode_aliases
 from settlekit.operators.grid import (
@@ -120,3 +121,15 @@ def cod_postal_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_bill_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return postal_titles(read_table(spark, data_dir, "sheet_cells"))
 
+
+
+# Reference SQL (DuckDB) stating what the internal COD job returns.
+COD_INTERNAL_NORMALIZE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM cod_orders),
+l AS (SELECT *, CASE WHEN courier IN ('FLSESP', 'FLEB') THEN 'FLASH'
+                     WHEN courier IN ('KEXEASY', 'KEXFRUIT', 'KERRY', 'KEXF') THEN 'KEX'
+                     ELSE courier END AS rccservice FROM d)
+SELECT file_name, line_no, sale_date, courier, tracking_code, cod_amount, rccservice, tracking_code AS rccpkey,
+  {amount_sql('cod_amount')} AS rccamount, {date_sql('sale_date')} AS source_date
+FROM l WHERE rccservice IN ('POSTSABUY', 'FLASH', 'KEX') AND {date_sql('sale_date')} IS NOT NULL
+"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from settlekit.functions.amounts import clean_amount
 from settlekit.functions.dates import parse_mixed_date
+from settlekit.functions.sql_text import amount_sql, date_sql, key_sql
 from settlekit.functions.text import join_key, quote, strip
 from settlekit.operators.classify import (
     UNKNOWN, GatewayRules, WalletRules, RULE_SET_A, RULE_SET_B, RULE_SET_C, prefix_label,
@@ -227,3 +228,82 @@ def epay_kbank_qr_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_epay_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify_references(read_table(spark, data_dir, "qr_settlements"))
 
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the
+# e-payment jobs return, independently of the Spark code above.
+
+_ORIGIN_LABEL_SQL = """CASE
+  WHEN starts_with(payment_origin, 'device-POS') THEN 'pos'
+  WHEN starts_with(payment_origin, 'site-bpos') THEN 'bpos'
+  WHEN starts_with(payment_origin, 'site-mall-north') OR starts_with(payment_origin, 'site-mall-east')
+    OR starts_with(payment_origin, 'site-mall-river') OR starts_with(payment_origin, 'site-mall-park') THEN 'thaivan'
+  WHEN starts_with(payment_origin, 'site-easy') THEN 'easy'
+  WHEN starts_with(payment_origin, 'site-game-one') OR starts_with(payment_origin, 'site-game-two') THEN 'gameonline'
+  WHEN starts_with(payment_origin, 'site-vending') THEN 'jsk_vending'
+  ELSE 'unknown' END"""
+
+EPAY_INTERNAL_NORMALIZE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM gateway_payments),
+b AS (SELECT *, {_ORIGIN_LABEL_SQL} AS base FROM d),
+l AS (SELECT *, CASE
+        WHEN payment_sof IN ('alipay-scb2', 'wechat-scb2') AND (base <> 'unknown' OR payment_origin = 'site-foodcourt')
+          THEN payment_sof
+        WHEN starts_with(payment_terminal_id, 'POS') THEN 'pos'
+        ELSE base END AS rccservice FROM b)
+SELECT file_name, line_no, payment_gw_when, payment_origin, payment_sof, payment_terminal_id, payment_ref,
+  payment_gw_ref, payment_ref1, payment_ref2, payment_amount, rccservice,
+  CASE WHEN rccservice IN ('alipay-scb2', 'wechat-scb2') THEN {key_sql('payment_ref', 'rccservice')}
+       WHEN rccservice = 'jsk_vending' AND payment_sof = 'tmnwallet' THEN {key_sql('payment_ref', 'rccservice')}
+       WHEN rccservice IN ('pos', 'easy') AND payment_sof = 'tmnwallet-truemoney'
+         THEN {key_sql('payment_ref', 'payment_gw_ref', 'rccservice')}
+       WHEN rccservice = 'pos' THEN {key_sql('payment_ref1', 'rccservice')}
+       ELSE {key_sql('payment_ref1', 'payment_ref2', 'rccservice')} END AS rccpkey,
+  {amount_sql('payment_amount')} AS rccamount,
+  {date_sql('payment_gw_when')} AS source_date
+FROM l
+WHERE rccservice <> 'unknown' AND payment_origin IS NOT NULL AND {date_sql('payment_gw_when')} IS NOT NULL
+"""
+
+EPAY_WALLET_NORMALIZE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM wallet_settlements),
+l AS (SELECT *, CASE
+        WHEN merchant_id = '010000000000000001001' AND shop_id = 'S00007' THEN 'easy'
+        WHEN (merchant_id = '010000000000000001002' AND shop_id = 'S00105')
+          OR (merchant_id = '010000000000000002001' AND shop_id = 'S00312') THEN 'pos'
+        WHEN starts_with(partner_shop_id, 'M') THEN 'jsk_vending'
+        ELSE 'unknown' END AS rccservice FROM d)
+SELECT file_name, line_no, settlement_time, merchant_id, shop_id, partner_shop_id, partner_transaction_id,
+  transaction_id, amount, rccservice,
+  CASE WHEN rccservice = 'pos' THEN {key_sql('partner_transaction_id', 'transaction_id', 'rccservice')}
+       ELSE {key_sql('partner_transaction_id', 'rccservice')} END AS rccpkey,
+  {amount_sql('amount')} AS rccamount, {date_sql('settlement_time')} AS source_date
+FROM l WHERE rccservice <> 'unknown' AND {date_sql('settlement_time')} IS NOT NULL
+"""
+
+
+def _prefix_case(col: str, rules) -> str:
+    whens = []
+    for rule in rules:
+        hit = " OR ".join(f"starts_with({col}, '{p}')" for p in rule.prefixes)
+        cond = f"({col} IS NULL OR NOT ({hit}))" if rule.negate else f"({hit})"
+        whens.append(f"WHEN {cond} THEN '{rule.label}'")
+    return "CASE " + " ".join(whens) + " ELSE 'unknown' END"
+
+
+EPAY_KBANK_QR_NORMALIZE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM qr_settlements),
+l AS (SELECT *, {_prefix_case('ref2', RULE_SET_C)} AS rccservice FROM d)
+SELECT file_name, line_no, ref1, ref2, original_transaction_date, amount, rccservice,
+  CASE WHEN rccservice = 'pos' THEN {key_sql('ref1', 'rccservice')}
+       ELSE {key_sql('ref1', 'ref2', 'rccservice')} END AS rccpkey,
+  {amount_sql('amount')} AS rccamount, CAST(0 AS DECIMAL(18,2)) AS rccfee,
+  {date_sql('original_transaction_date')} AS source_date
+FROM l WHERE rccservice <> 'unknown' AND ref2 IS NOT NULL AND {date_sql('original_transaction_date')} IS NOT NULL
+"""
+
+CLASSIFY_EPAY_RULES_SQL = f"""
+SELECT ref_text, {_prefix_case('ref_text', RULE_SET_A)} AS label_a, {_prefix_case('ref_text', RULE_SET_B)} AS label_b,
+  {_prefix_case('ref_text', RULE_SET_C)} AS label_c
+FROM (SELECT DISTINCT ref2 AS ref_text FROM qr_settlements WHERE ref2 IS NOT NULL)
+"""

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.functions.amounts import clean_amount
+from settlekit.functions.amounts import clean_amount, zero_amount
 from settlekit.functions.dates import parse_mixed_date
 from settlekit.functions.filenames import batch_date, source_type_name
+from settlekit.functions.sql_text import amount_sql, date_sql
 from settlekit.functions.text import quote, strip
 from settlekit.operators.classify import FLASH_PRODUCTS, first_word_label, membership_label
 from settlekit.operators.grid import (
@@ -18,7 +19,6 @@ from settlekit.operators.grid import (
 from settlekit.plans.canonical import DEFAULT_RUN_DATE, accepted, all_null, mark
 from settlekit.sources.tables import distinct_lines, read_table
 
-ZERO = F.lit(0).cast("decimal(18,2)")
 RECORD = ["rccservice", "rccpkey", "rccamount", "rccfee", "source_date", "batch_date"]
 INVOICE_PREFIX = "Invoice_"
 # Courier invoice columns, by position, after the two-row header.
@@ -44,7 +44,7 @@ def annotate_parcel_txns(txns: DataFrame, run_date: dt.date | str) -> DataFrame:
         "rccservice": membership_label("sub_product_name", FLASH_PRODUCTS, "FLASH-Parcel", "POSTSABUY-Parcel"),
         "rccpkey": c("tracking_code"),
         "rccamount": clean_amount("cost_price"),
-        "rccfee": ZERO,
+        "rccfee": zero_amount(),
         "batch_date": batch_date("file_name", "last8", run_date),
     })
     return mark(d, c("trns_date"), parse_mixed_date("trns_date"), all_null(c("tracking_code")))
@@ -59,7 +59,7 @@ def normalize_dropoff_internal(export: DataFrame, run_date: dt.date | str) -> Da
     """Internal drop-off export (``tracking_code, trns_date``): zero-amount records."""
     c = F.col
     d = distinct_lines(export).withColumns({
-        "rccservice": F.lit("KEX-DO"), "rccpkey": c("tracking_code"), "rccamount": ZERO, "rccfee": ZERO,
+        "rccservice": F.lit("KEX-DO"), "rccpkey": c("tracking_code"), "rccamount": zero_amount(), "rccfee": zero_amount(),
         "batch_date": batch_date("file_name", "last8", run_date),
     })
     d = mark(d, c("trns_date"), parse_mixed_date("trns_date"), all_null(c("tracking_code")))
@@ -70,7 +70,7 @@ def normalize_dropoff_kerry(sheet: DataFrame, run_date: dt.date | str) -> DataFr
     """Courier drop-off sheet (``consignment_no, Drop_Date``): key is the trimmed consignment."""
     c = F.col
     d = distinct_lines(sheet).withColumns({
-        "rccservice": F.lit("KEX-DO"), "rccpkey": strip("consignment_no"), "rccamount": ZERO, "rccfee": ZERO,
+        "rccservice": F.lit("KEX-DO"), "rccpkey": strip("consignment_no"), "rccamount": zero_amount(), "rccfee": zero_amount(),
         "batch_date": F.lit(str(run_date)).cast("date"),
     })
     d = mark(d, c("Drop_Date"), parse_mixed_date("Drop_Date"), all_null(c("consignment_no")))
@@ -87,7 +87,7 @@ def normalize_invoice_charges(freight: DataFrame, fuel: DataFrame, run_date: dt.
     ):
         d = distinct_lines(export).withColumns({
             "charge": F.lit(charge), "rccservice": F.lit(service), "rccpkey": c("tracking_code"),
-            "rccamount": clean_amount(amount_col), "rccfee": ZERO,
+            "rccamount": clean_amount(amount_col), "rccfee": zero_amount(),
             "batch_date": batch_date("file_name", "last8", run_date),
         })
         d = mark(d, c("trns_date"), parse_mixed_date("trns_date"), all_null(c("tracking_code")))
@@ -113,7 +113,7 @@ def normalize_flash_parcel_report(body: DataFrame, period_lines: DataFrame, run_
         c(quote("Pickup Date")).alias("pickup_date"),
     ).withColumns({
         "rccservice": F.lit("FLASH-Parcel"), "rccpkey": c("tracking_number"),
-        "rccamount": clean_amount("pickup_total_cost"), "rccfee": ZERO,
+        "rccamount": clean_amount("pickup_total_cost"), "rccfee": zero_amount(),
         "batch_date": batch_date("file_name", "last8", run_date),
         "source_type_name": source_type_name("file_name"),
     }).join(period, "file_name", "left")
@@ -155,7 +155,7 @@ def annotate_courier_invoices(grid: DataFrame, run_date: dt.date | str) -> DataF
         "rccservice": first_word_label("charge_type", "KEX-INV-"),
         "rccpkey": strip("consignment"),
         "rccamount": clean_amount("charge_amount"),
-        "rccfee": ZERO,
+        "rccfee": zero_amount(),
     })
     parsed = F.when(c("pickup_date").isNull(), c("batch_date")).otherwise(parse_mixed_date("pickup_date"))
     return mark(d, F.coalesce(c("pickup_date"), F.date_format("batch_date", "yyyy-MM-dd")), parsed,
@@ -173,3 +173,17 @@ def parcel_internal_job(spark: SparkSession, data_dir: str, run_date: dt.date |
 
 def invoice_kerry_job(spark: SparkSession, data_dir: str, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
     return normalize_courier_invoices(read_table(spark, data_dir, "sheet_cells"), run_date)
+
+
+# Reference SQL (DuckDB) stating what the internal parcel job returns (run date 2025-05-01).
+PARCEL_INTERNAL_NORMALIZE_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM parcel_txns),
+l AS (SELECT *, list_last(regexp_extract_all(regexp_replace(file_name, '\\.[^./]*$', ''), '[0-9]{{8}}')) AS d8 FROM d)
+SELECT file_name, line_no, tracking_code, sub_product_name, cost_price, trns_date,
+  CASE WHEN sub_product_name IN ('FLSESP', 'FLE', 'FLEB', 'FLEF', 'FLES', 'FLASH', 'FLASHBULKY')
+       THEN 'FLASH-Parcel' ELSE 'POSTSABUY-Parcel' END AS rccservice,
+  tracking_code AS rccpkey, {amount_sql('cost_price')} AS rccamount, CAST(0 AS DECIMAL(18,2)) AS rccfee,
+  {date_sql('trns_date')} AS source_date,
+  coalesce(CAST(try_strptime(d8, '%Y%m%d') AS DATE), DATE '{DEFAULT_RUN_DATE}') AS batch_date
+FROM l WHERE {date_sql('trns_date')} IS NOT NULL
+"""

@@ -10,6 +10,7 @@ from pyspark.sql.window import Window
 
 from settlekit.functions.amounts import clean_amount
 from settlekit.functions.dates import parse_mixed_date, status_of
+from settlekit.functions.sql_text import amount_sql, date_sql
 from settlekit.operators.classify import (
     COURIER_ALIASES, FLASH_PRODUCTS, RECONCILED_COURIERS, membership_label, recode_aliases,
 )
@@ -103,3 +104,63 @@ def terminal_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(18,2)").alias("amount"))
     w = Window.partitionBy("day").orderBy(F.col("payments").desc())
     return agg.withColumn("rank", F.dense_rank().over(w).cast("int"))
+
+
+# Reference SQL (DuckDB) stating what the profiling jobs return.
+
+def _union_sql(columns: dict[str, list[str]]) -> str:
+    return " UNION ALL ".join(f"SELECT '{t}' AS table_name, '{c}' AS column_name, {c} AS text FROM {t}"
+                              for t, cols in columns.items() for c in cols)
+
+
+CLEAN_AMOUNTS_SQL = f"""
+SELECT raw_text, {amount_sql('raw_text')} AS amount
+FROM (SELECT DISTINCT text AS raw_text FROM ({_union_sql(AMOUNT_COLUMNS)}) WHERE text IS NOT NULL)
+"""
+
+CLEAN_DATES_MIXED_SQL = f"""
+SELECT raw_text, {date_sql('raw_text')} AS parsed_date,
+  CASE WHEN {date_sql('raw_text')} IS NULL THEN 'rejected' ELSE 'ok' END AS status
+FROM (SELECT DISTINCT text AS raw_text FROM ({_union_sql(DATE_COLUMNS)}) WHERE text IS NOT NULL)
+"""
+
+UNREADABLE_DATE_SHAPES_SQL = f"""
+SELECT table_name, column_name,
+  regexp_replace(regexp_replace(text, '\\p{{Nd}}', '9', 'g'), '\\p{{L}}', 'a', 'g') AS shape,
+  count(*) AS texts, min(text) AS example
+FROM ({_union_sql(DATE_COLUMNS)})
+WHERE text IS NOT NULL AND {date_sql('text')} IS NULL
+GROUP BY ALL
+"""
+
+COURIER_ALIAS_AUDIT_SQL = """
+WITH cod AS (SELECT courier AS raw, count(*) AS rows FROM (SELECT DISTINCT * FROM cod_orders) GROUP BY ALL),
+parcel AS (SELECT sub_product_name AS raw, count(*) AS rows FROM (SELECT DISTINCT * FROM parcel_txns) GROUP BY ALL)
+SELECT 'cod_orders' AS table_name, raw,
+  CASE WHEN raw IN ('FLSESP', 'FLEB', 'FLASH') THEN 'FLASH'
+       WHEN raw IN ('KEXEASY', 'KEXFRUIT', 'KERRY', 'KEXF', 'KEX') THEN 'KEX'
+       WHEN raw = 'POSTSABUY' THEN 'POSTSABUY' END AS service, rows FROM cod
+UNION ALL
+SELECT 'parcel_txns', raw,
+  CASE WHEN raw IN ('FLSESP', 'FLE', 'FLEB', 'FLEF', 'FLES', 'FLASH', 'FLASHBULKY') THEN 'FLASH-Parcel'
+       ELSE 'POSTSABUY-Parcel' END, rows FROM parcel
+"""
+
+TERMINAL_DAILY_VOLUME_SQL = f"""
+WITH d AS (SELECT payment_terminal_id, {date_sql('payment_gw_when')} AS day, {amount_sql('payment_amount')} AS amount
+           FROM (SELECT DISTINCT * FROM gateway_payments)),
+a AS (SELECT payment_terminal_id, day, count(*) AS payments, sum(amount)::DECIMAL(18,2) AS amount
+      FROM d WHERE day IS NOT NULL GROUP BY ALL)
+SELECT *, CAST(dense_rank() OVER (PARTITION BY day ORDER BY payments DESC) AS INTEGER) AS rank FROM a
+"""
+
+
+def _dedupe_sql(table: str) -> str:
+    return f"""SELECT '{table}' AS source_table, file_name, count(*) AS lines, max(n) AS copies,
+  max(versions) = 1 AS identical
+FROM (SELECT file_name, line_no, count(*) AS n, count(DISTINCT t) AS versions
+      FROM (SELECT file_name, line_no, {table} AS t FROM {table}) GROUP BY ALL)
+GROUP BY file_name HAVING max(n) > 1"""
+
+
+DEDUPE_REDELIVERED_FILES_SQL = " UNION ALL ".join(_dedupe_sql(t) for t in FEED_TABLES)

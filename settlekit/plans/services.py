@@ -15,12 +15,11 @@ from typing import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.functions.amounts import clean_amount
+from settlekit.functions.amounts import clean_amount, zero_amount
 from settlekit.plans import bank, cod, epay, parcel
 from settlekit.plans.canonical import DATE_UNREADABLE, DEFAULT_RUN_DATE, KEY_MISSING
 from settlekit.sources.tables import read_table
 
-ZERO = F.lit(0).cast("decimal(18,2)")
 STATEMENT_PREFIX = {"ktb_statement": "ktb_stm_", "bay_statement": "bay_stm_", "bbl_statement": "bbl_stm_",
                     "thaipost_cod": "thaipost_cod_", "kerry_invoice": "Invoice_"}
 
@@ -101,9 +100,12 @@ def annotated(spark: SparkSession, data_dir: str, source: Source, run_date: str
 
 def _canonical(df: DataFrame, source: Source, extra: dict[str, Column]) -> DataFrame:
     c = F.col
-    fee = c("rccfee") if "rccfee" in df.columns else ZERO
-    if fee is not ZERO and dict(df.dtypes)["rccfee"] == "string":
+    if "rccfee" not in df.columns:
+        fee = zero_amount()
+    elif dict(df.dtypes)["rccfee"] == "string":
         fee = clean_amount(c("rccfee"))
+    else:
+        fee = c("rccfee")
     cols = {
         "source": F.lit(source.name), "side": F.lit(source.side), "file_name": c("file_name"),
         "row_id": c(source.row_col).cast("bigint"),
