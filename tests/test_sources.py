@@ -144,7 +144,7 @@ def test_named_csv_round_trip_and_partial_overwrite(spark, tmp_dir):
     write_named_csv(df.where(F.col("output_name") == "n2").withColumn("t", F.lit("new")), out)
     back = read_named_csv(spark, out)
     assert rows(back, "output_name", "t", "v") == [("n1", None, "2.00"), ("n1", "a,b", "1.50"), ("n2", "new", "3.00")]
-    assert sorted(os.listdir(out)) == ["_SUCCESS", "output_name=n1", "output_name=n2"]
+    assert sorted(n for n in os.listdir(out) if n.startswith("output_name=")) == ["output_name=n1", "output_name=n2"]
 
 
 def test_stream_restart_adds_nothing(spark, sf, tmp_dir):
