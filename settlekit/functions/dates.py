@@ -174,54 +174,31 @@ def status_of(parsed: Column) -> Column:
     return F.when(parsed.isNotNull(), F.lit("ok")).otherwise(F.lit("rejected"))
 
 
-# English month names and abbreviations accepted by the month-first timestamp reader.
-ENGLISH_MONTH_NAMES = [
-    "JANUARY", "FEBRUARY", "MARCH", "APRIL", "MAY", "JUNE",
-    "JULY", "AUGUST", "SEPTEMBER", "OCTOBER", "NOVEMBER", "DECEMBER",
+# Timestamp layouts read by the month-first reader, in the order tried; a bracketed part is
+# optional. Ambiguous numeric dates are tried month first, then day first.
+MONTH_FIRST_FORMATS = [
+    "yyyy-M-d[ H:m[:s][.SSSSSSSSS]]",
+    "yyyy-M-d'T'H:m[:s][.SSSSSSSSS]",
+    "yyyy/M/d[ H:m[:s][.SSSSSSSSS]]",
+    "M/d/yyyy[ H:m[:s][.SSSSSSSSS]]",
+    "d/M/yyyy[ H:m[:s][.SSSSSSSSS]]",
+    "M-d-yyyy[ H:m[:s][.SSSSSSSSS]]",
+    "d-M-yyyy[ H:m[:s][.SSSSSSSSS]]",
+    "d MMM yyyy[ H:m[:s]]",
+    "d-MMM-yyyy[ H:m[:s]]",
+    "d MMMM yyyy[ H:m[:s]]",
+    "yyyyMMdd",
+    "yyyyMMddHHmm",
+    "yyyyMMddHHmmss",
 ]
 
 
-def _hms(h: Column, mi: Column, sec: Column) -> Column:
-    return F.concat_ws(":", F.coalesce(h, F.lit(0)).cast("string"), F.coalesce(mi, F.lit(0)).cast("string"),
-                       F.coalesce(sec, F.lit(0)).cast("string"))
-
-
-def _ts(year: Column, month: Column, day: Column, h: Column, mi: Column, sec: Column) -> Column:
-    ok = year.isNotNull() & month.isNotNull() & day.isNotNull()
-    text = F.concat(F.lpad(year.cast("string"), 4, "0"), F.lit("-"), month.cast("string"), F.lit("-"),
-                    day.cast("string"), F.lit(" "), _hms(h, mi, sec))
-    return F.when(ok, F.try_to_timestamp(text, F.lit("yyyy-M-d H:m:s")))
-
-
 def parse_month_first_timestamp(c: Column | str) -> Column:
     """Timestamp of free-form date text, reading an ambiguous ``a/b/yyyy`` month first.
 
     This is how a general-purpose date parser reads such text: ``01/03/2025`` is 3 January,
-    while ``31/03/2025`` (first number above 12) is 31 March. Accepted shapes: ``yyyy-m-d``,
-    ``a/b/yyyy`` (``-`` or ``/``), ``d Mon yyyy``, ``d-Mon-yyyy`` and compact ``yyyyMMdd[HHmm[ss]]``,
-    each optionally followed by ``H:mm[:ss[.fff]]``. Anything else gives null.
+    while ``31/03/2025`` (first number above 12) is 31 March. Each layout in
+    ``MONTH_FIRST_FORMATS`` must match the whole trimmed text; the first that does wins.
     """
     s = F.trim(col_of(c).cast("string"))
-    t = r"(?:[ T]+([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.[0-9]+)?)?)?$"
-    iso = r"^([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})" + t
-    ab = r"^([0-9]{1,2})[-/]([0-9]{1,2})[-/]([0-9]{4})" + t
-    named = r"^([0-9]{1,2})[- ]([A-Za-z]+)[- ]([0-9]{4})" + t
-    compact = r"^([0-9]{4})([0-9]{2})([0-9]{2})(?:([0-9]{2})([0-9]{2})([0-9]{2})?)?$"
-
-    def g(p, i):
-        return _int(F.regexp_extract(s, p, i))
-
-    a, b = g(ab, 1), g(ab, 2)
-    month_name = F.upper(F.regexp_extract(s, named, 2))
-    full = F.array_position(F.array(*[F.lit(m) for m in ENGLISH_MONTH_NAMES]), month_name)
-    abbr = F.array_position(F.array(*[F.lit(m[:3]) for m in ENGLISH_MONTH_NAMES]), month_name)
-    month_no = F.when(full > 0, full).when(abbr > 0, abbr).cast("int")
-    return F.coalesce(
-        F.when(s.rlike(iso), _ts(g(iso, 1), g(iso, 2), g(iso, 3), g(iso, 4), g(iso, 5), g(iso, 6))),
-        F.when(s.rlike(ab), F.when(a > 12, _ts(g(ab, 3), b, a, g(ab, 4), g(ab, 5), g(ab, 6)))
-               .otherwise(_ts(g(ab, 3), a, b, g(ab, 4), g(ab, 5), g(ab, 6)))),
-        F.when(s.rlike(named), _ts(g(named, 3), F.when(month_no > 0, month_no), g(named, 1),
-                                   g(named, 4), g(named, 5), g(named, 6))),
-        F.when(s.rlike(compact), _ts(g(compact, 1), g(compact, 2), g(compact, 3),
-                                     g(compact, 4), g(compact, 5), g(compact, 6))),
-    )
+    return F.coalesce(*[F.try_to_timestamp(s, F.lit(fmt)) for fmt in MONTH_FIRST_FORMATS])

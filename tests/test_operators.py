@@ -10,7 +10,7 @@ from settlekit.operators.classify import RULE_SET_A, RULE_SET_B, RULE_SET_C, pre
 from settlekit.operators.filters import ColumnRule, apply_rule_chain
 from settlekit.operators.ordering import sequence_within
 from settlekit.plans import bank, services
-from settlekit.plans.reports import match_by_key, key_multiplicity
+from settlekit.plans.reports import fee_variance, match_by_key, key_multiplicity
 
 from conftest import rows
 
@@ -145,3 +145,15 @@ def test_buddhist_yymmdd_law(spark):
                                "file_name string, line_no bigint, thai_text string")
     got = {r.line_no: (r.parsed_date, r.status) for r in bank.buddhist_dates(df).collect()}
     assert got == {1: (dt.date(2025, 4, 1), "ok"), 2: (None, "rejected"), 3: (None, "rejected")}
+
+
+def test_fee_variance(spark):
+    recs = spark.createDataFrame([
+        ("internal", "K", "2025-03-01", "10"), ("internal", "K", "2025-03-01", "10"),
+        ("external", "K", "2025-03-01", "15"), ("external", "B", "2025-03-02", "5"), ("internal", "K", None, "1"),
+    ], "side string, rccservice string, d string, fee string").select(
+        "side", "rccservice", F.col("d").cast("date").alias("source_date"),
+        F.col("fee").cast("decimal(18,2)").alias("rccfee"))
+    got = {(str(r.source_date), r.rccservice): (str(r.expected_fee), str(r.charged_fee), str(r.fee_difference))
+           for r in fee_variance(recs).collect()}
+    assert got == {("2025-03-01", "K"): ("20.00", "15.00", "-5.00"), ("2025-03-02", "B"): ("0.00", "5.00", "5.00")}
