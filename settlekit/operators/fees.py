@@ -24,13 +24,17 @@ def next_row_value(
     out_col: str,
 ) -> DataFrame:
     """Add ``out_col``: ``value`` of the row at ``pos_col + 1`` of the same file when that row
-    satisfies ``is_candidate``, else null. Rows are judged before any filtering of ``df``."""
+    satisfies ``is_candidate``, else null. Rows are judged before any filtering of ``df``.
+
+    File columns are plain equi-join keys (a delivered row always names its file), so both
+    sides hash-partition on (file, position) and no group of one file meets in a single task.
+    """
     nxt = df.where(is_candidate).select(
         *[F.col(c).alias(f"__n_{c}") for c in file_cols],
         (F.col(pos_col) - 1).alias("__n_prev"),
         value.alias(out_col),
     )
-    cond = [F.col(c).eqNullSafe(F.col(f"__n_{c}")) for c in file_cols] + [F.col(pos_col) == F.col("__n_prev")]
+    cond = [F.col(c) == F.col(f"__n_{c}") for c in file_cols] + [F.col(pos_col) == F.col("__n_prev")]
     joined = df.join(nxt, on=cond, how="left")
     return joined.drop(*[f"__n_{c}" for c in file_cols], "__n_prev")
 
