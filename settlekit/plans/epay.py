@@ -307,3 +307,28 @@ SELECT ref_text, {_prefix_case('ref_text', RULE_SET_A)} AS label_a, {_prefix_cas
   {_prefix_case('ref_text', RULE_SET_C)} AS label_c
 FROM (SELECT DISTINCT ref2 AS ref_text FROM qr_settlements WHERE ref2 IS NOT NULL)
 """
+
+EPAY_SERVICE_RUN_SQL = f"""
+SELECT 'epay_local' AS source, 'internal' AS side, file_name, line_no, rccservice, rccpkey, rccamount,
+  CAST(0 AS DECIMAL(18,2)) AS rccfee, source_date FROM ({EPAY_INTERNAL_NORMALIZE_SQL})
+UNION ALL
+SELECT 'tmnwallet', 'external', file_name, line_no, rccservice, rccpkey, rccamount, CAST(0 AS DECIMAL(18,2)),
+  source_date FROM ({EPAY_WALLET_NORMALIZE_SQL})
+UNION ALL
+SELECT 'kbank_qr', 'external', file_name, line_no, rccservice, rccpkey, rccamount, rccfee, source_date
+FROM ({EPAY_KBANK_QR_NORMALIZE_SQL})
+"""
+
+RECON_MATCH_BY_KEY_SQL = f"""
+WITH a AS (
+  SELECT rccservice, rccpkey,
+    sum(rccamount) FILTER (WHERE side = 'internal')::DECIMAL(18,2) AS internal_amount,
+    sum(rccamount) FILTER (WHERE side = 'external')::DECIMAL(18,2) AS external_amount,
+    count(*) FILTER (WHERE side = 'internal') AS n_internal,
+    count(*) FILTER (WHERE side = 'external') AS n_external
+  FROM ({EPAY_SERVICE_RUN_SQL}) WHERE rccpkey IS NOT NULL GROUP BY ALL)
+SELECT *, CASE WHEN n_internal > 0 AND n_external > 0 AND internal_amount = external_amount THEN 'matched'
+               WHEN n_internal > 0 AND n_external > 0 THEN 'amount_diff'
+               WHEN n_internal > 0 THEN 'internal_only' ELSE 'external_only' END AS status
+FROM a
+"""

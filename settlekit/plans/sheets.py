@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from settlekit.functions.sql_text import strip_sql
 from settlekit.functions.text import glob_to_regex, strip
 from settlekit.operators.grid import (
     SHEET_KEY, all_cells_null, body_with_header, cell, choose_sheet, distinct_grid, files_starting, frame,
@@ -152,3 +153,48 @@ def scan_header_detect_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_positional_header_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return positional_widths(grid_of(spark, data_dir))
+
+
+# Reference SQL (DuckDB) stating what the grid jobs return; lists are 1-based there.
+
+FILTER_BLANK_ROWS_SQL = """
+SELECT file_name, sheet_index, row_no, cells FROM sheet_cells
+WHERE len(list_filter(cells, lambda x: x IS NOT NULL)) > 0
+"""
+
+FILTER_NUMERIC_ROWS_SQL = f"""
+SELECT file_name, row_no, CAST({strip_sql('cells[1]')} AS DECIMAL(38,10)) AS seq FROM sheet_cells
+WHERE (starts_with(file_name, 'thaipost_cod_') OR starts_with(file_name, 'Invoice_'))
+  AND regexp_matches({strip_sql('cells[1]')}, '^[+-]?[0-9]+(\\.[0-9]+)?$')
+"""
+
+SCAN_HEADER_DETECT_SQL = """
+WITH h AS (SELECT file_name, sheet_index, min(row_no) FILTER (WHERE cells[1] = 'No.') AS header_row
+           FROM sheet_cells GROUP BY ALL)
+SELECT h.file_name, h.sheet_index, h.header_row,
+  (SELECT count(*) FROM sheet_cells s WHERE s.file_name = h.file_name AND s.sheet_index = h.sheet_index
+     AND s.row_no > h.header_row) AS body_rows
+FROM h
+"""
+
+SCAN_POSITIONAL_HEADER_SQL = """
+WITH g AS (SELECT * FROM sheet_cells WHERE starts_with(file_name, 'Invoice_') AND sheet_index = 0 AND row_no >= 13),
+w AS (SELECT file_name, sheet_index, max(len(cells)) AS width FROM g GROUP BY ALL)
+SELECT g.file_name, g.row_no, CAST(w.width AS INTEGER) AS width, w.width = 23 AS ok
+FROM g JOIN w USING (file_name, sheet_index)
+"""
+
+JOIN_FILE_METADATA_SQL = f"""
+WITH g AS (SELECT * FROM sheet_cells WHERE starts_with(file_name, 'Invoice_') AND sheet_index = 0),
+m AS (SELECT file_name, sheet_index, {strip_sql('cells[3]')} AS account FROM g WHERE row_no = 7)
+SELECT g.file_name, g.row_no, m.account FROM g LEFT JOIN m USING (file_name, sheet_index) WHERE g.row_no >= 13
+"""
+
+PROJECT_TRIM_HEADERS_SQL = f"""
+WITH h AS (
+  SELECT file_name, CAST(generate_subscripts(cells, 1) - 1 AS INTEGER) AS position, unnest(cells) AS raw
+  FROM sheet_cells
+  WHERE sheet_index = 0 AND ((starts_with(file_name, 'ktb_stm_') AND row_no = 10)
+    OR (starts_with(file_name, 'bay_stm_') AND row_no = 0) OR (starts_with(file_name, 'bbl_stm_') AND row_no = 5)))
+SELECT file_name, position, raw, {strip_sql('raw')} AS name FROM h
+"""
