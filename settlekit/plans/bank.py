@@ -364,3 +364,46 @@ SELECT file_name, line_no, account_number, txn_date, {strip_sql('transaction_cod
   debit_amount
 FROM scb_statement_lines WHERE {strip_sql('transaction_code')} IN ('CW', 'FE')
 """
+
+
+def _statement_sql(prefix: str, header_row: int) -> str:
+    """Body rows of the first sheet of matching workbooks with their trimmed header (1-based lists)."""
+    return f"""g AS (SELECT * FROM sheet_cells WHERE starts_with(file_name, '{prefix}') AND sheet_index = 0),
+h AS (SELECT file_name, list_transform(cells, lambda x: {strip_sql('x')}) AS header FROM g WHERE row_no = {header_row}),
+b AS (SELECT g.file_name, g.row_no, g.cells, h.header FROM g JOIN h USING (file_name) WHERE g.row_no > {header_row})"""
+
+
+def _cell_sql(name: str, offset: int = 0, t: str = "") -> str:
+    p = f"{t}header" if t else "header"
+    c = f"{t}cells" if t else "cells"
+    return f"{c}[list_position({p}, '{name}') + {offset}]"
+
+
+BANK_KTB_NORMALIZE_SQL = f"""
+WITH {_statement_sql('ktb_stm_', 10)},
+n AS (SELECT b.*, CASE WHEN {strip_sql(_cell_sql('Transaction Code', t='nx.'))} = 'BADFE'
+                       THEN {amount_sql(_cell_sql('Amount', t='nx.'))} END AS next_fee
+      FROM b LEFT JOIN b AS nx ON nx.file_name = b.file_name AND nx.row_no = b.row_no + 1)
+SELECT file_name, row_no, 'KTBDEPOSIT' AS rccservice, split_part({_cell_sql('Transaction Code', 1)}, '/', 2) AS rccpkey,
+  {amount_sql(_cell_sql('Amount'))} AS rccamount, coalesce(next_fee, 0)::DECIMAL(18,2) AS rccfee,
+  {date_sql(_cell_sql('Date'))} AS source_date,
+  coalesce(CAST(try_strptime(substr(regexp_extract(file_name, '_([0-9]{{14}})[._]', 1), 1, 8), '%Y%m%d') AS DATE),
+           DATE '{DEFAULT_RUN_DATE}') AS batch_date
+FROM n
+WHERE {strip_sql(_cell_sql('Transaction Code'))} = 'BADWT' AND contains({_cell_sql('Transaction Code', 1)}, '/')
+  AND {date_sql(_cell_sql('Date'))} IS NOT NULL
+"""
+
+BANK_BBL_NORMALIZE_SQL = f"""
+WITH {_statement_sql('bbl_stm_', 5)},
+n AS (SELECT b.*, CASE WHEN {strip_sql(_cell_sql('Description', t='nx.'))} = 'CASH SERVICE FEE'
+                       THEN {amount_sql(_cell_sql('Debit', t='nx.'))} END AS next_fee
+      FROM b LEFT JOIN b AS nx ON nx.file_name = b.file_name AND nx.row_no = b.row_no + 1)
+SELECT file_name, row_no, 'BBLDEPOSIT' AS rccservice, strftime({date_sql(_cell_sql('Value Date'))}, '%Y%m%d') AS rccpkey,
+  {amount_sql(_cell_sql('Debit'))} AS rccamount, coalesce(next_fee, 0)::DECIMAL(18,2) AS rccfee,
+  {date_sql(_cell_sql('Value Date'))} AS source_date,
+  coalesce(CAST(try_strptime(substr(regexp_extract(file_name, '_([0-9]{{14}})[._]', 1), 1, 8), '%Y%m%d') AS DATE),
+           DATE '{DEFAULT_RUN_DATE}') AS batch_date
+FROM n
+WHERE {strip_sql(_cell_sql('Description'))} = 'MISCELLANEOUS PAYMENT' AND {date_sql(_cell_sql('Value Date'))} IS NOT NULL
+"""

@@ -133,3 +133,40 @@ SELECT file_name, line_no, sale_date, courier, tracking_code, cod_amount, rccser
   {amount_sql('cod_amount')} AS rccamount, {date_sql('sale_date')} AS source_date
 FROM l WHERE rccservice IN ('POSTSABUY', 'FLASH', 'KEX') AND {date_sql('sale_date')} IS NOT NULL
 """
+
+
+def _bill_cycle_sql() -> str:
+    from settlekit.functions.dates import THAI_MONTHS_FULL
+
+    months = "[" + ", ".join(f"'{m}'" for m in THAI_MONTHS_FULL) + "]"
+    two = "ระหว่างวันที่\\s*([0-9]+)\\s+([^\\s0-9-]+)\\s*-\\s*([0-9]+)\\s+([^\\s0-9-]+)\\s+([0-9]{4})"
+    one = "ระหว่างวันที่\\s*([0-9]+)\\s*-\\s*([0-9]+)\\s+([^\\s0-9-]+)\\s+([0-9]{4})"
+
+    def g(p, i):
+        return f"regexp_extract(title, '{p}', {i})"
+
+    def dd(e):
+        return f"lpad(CAST(CAST({e} AS INTEGER) AS VARCHAR), 2, '0')"
+
+    def mm(e):
+        return f"lpad(CAST(list_position({months}, {e}) AS VARCHAR), 2, '0')"
+
+    def yr(e):
+        return f"CAST(CAST({e} AS INTEGER) - 543 AS VARCHAR)"
+
+    m1, m2, m = (f"list_position({months}, {g(two, 2)})", f"list_position({months}, {g(two, 4)})",
+                 f"list_position({months}, {g(one, 3)})")
+    return (f"CASE WHEN {m1} IS NOT NULL AND {m2} IS NOT NULL THEN {dd(g(two, 1))} || '/' || {mm(g(two, 2))} || '-' || "
+            f"{dd(g(two, 3))} || '/' || {mm(g(two, 4))} || '/' || {yr(g(two, 5))} "
+            f"WHEN {m} IS NOT NULL THEN {dd(g(one, 1))} || '-' || {dd(g(one, 2))} || '/' || {mm(g(one, 3))} || '/' || "
+            f"{yr(g(one, 4))} END")
+
+
+EXTRACT_BILL_CYCLE_SQL = f"""
+WITH f AS (SELECT DISTINCT file_name FROM sheet_cells WHERE starts_with(file_name, 'thaipost_cod_') AND sheet_index = 0),
+t AS (SELECT file_name, cells[1] AS title FROM sheet_cells
+      WHERE starts_with(file_name, 'thaipost_cod_') AND sheet_index = 0 AND row_no = 0)
+SELECT f.file_name, {_bill_cycle_sql()} AS bill_cycle,
+  nullif(regexp_extract(title, 'ครั้งที่\\s*([0-9]+)', 1), '') AS bill_cycle_no
+FROM f LEFT JOIN t USING (file_name)
+"""
