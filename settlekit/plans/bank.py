@@ -407,3 +407,44 @@ SELECT file_name, row_no, 'BBLDEPOSIT' AS rccservice, strftime({date_sql(_cell_s
 FROM n
 WHERE {strip_sql(_cell_sql('Description'))} = 'MISCELLANEOUS PAYMENT' AND {date_sql(_cell_sql('Value Date'))} IS NOT NULL
 """
+
+_MONTH_FIRST_SQL = ("['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d', '%Y/%m/%d', "
+                    "'%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M', '%m/%d/%Y', '%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M', "
+                    "'%d/%m/%Y', '%d %b %Y', '%Y%m%d', '%Y%m%d%H%M']")
+
+BANK_INTERNAL_NORMALIZE_SQL = f"""
+WITH d AS (SELECT *, try_strptime(trim(batchdate), {_MONTH_FIRST_SQL}) AS kd,
+                  try_strptime(trim(order_created), {_MONTH_FIRST_SQL}) AS km
+           FROM (SELECT DISTINCT * FROM agent_orders)
+           WHERE order_service IS NULL OR order_service <> 'GSBDEPOSITONLINE')
+SELECT file_name, line_no, order_service, order_ref,
+  CASE WHEN order_service = 'BAACDEPOSITPOS' THEN 'BAACDEPOSIT' ELSE order_service END AS rccservice,
+  CASE WHEN order_service IN ('BAACDEPOSIT', 'BAACDEPOSITPOS', 'SCBDEPOSIT', 'SCBDEPOSITPOS', 'BBLDEPOSIT')
+         THEN strftime(kd, '%Y%m%d')
+       WHEN order_service = 'BAYDEPOSIT' THEN strftime(km, '%Y%m%d%H%M')
+       WHEN order_service = 'KBANKDEPOSIT' THEN order_ref
+       WHEN order_service = 'CIMBDEPOSIT' THEN order_gwref
+       WHEN order_service = 'KTBDEPOSIT' THEN order_ref7
+       ELSE order_ref END AS rccpkey,
+  {amount_sql('order_amount')} AS rccamount,
+  CASE WHEN order_service = 'BBLDEPOSIT' THEN order_fee
+       WHEN order_service IN ('KBANKDEPOSIT', 'KTBDEPOSIT', 'BAYDEPOSIT', 'SCBDEPOSIT') THEN '10.00'
+       WHEN order_service = 'SCBDEPOSITPOS' THEN '15.00'
+       WHEN order_service IN ('BAACDEPOSIT', 'BAACDEPOSITPOS') THEN '5.00'
+       ELSE '0.00' END AS rccfee,
+  {date_sql('batchdate')} AS source_date,
+  coalesce(CAST(try_strptime(regexp_extract(file_name, '[0-9]{{8}}', 0), '%Y%m%d') AS DATE), DATE '{DEFAULT_RUN_DATE}')
+    AS batch_date
+FROM d
+WHERE {date_sql('batchdate')} IS NOT NULL
+  AND NOT (order_service IN ('BAACDEPOSIT', 'BAACDEPOSITPOS', 'SCBDEPOSIT', 'SCBDEPOSITPOS', 'BBLDEPOSIT') AND kd IS NULL)
+  AND NOT (order_service = 'BAYDEPOSIT' AND km IS NULL)
+"""
+
+KEY_MULTIPLICITY_REPORT_SQL = f"""
+WITH k AS (SELECT rccservice, rccpkey, count(*) AS n FROM ({BANK_INTERNAL_NORMALIZE_SQL}) GROUP BY ALL)
+SELECT rccservice, sum(n) AS records, count(*) FILTER (WHERE rccpkey IS NOT NULL) AS distinct_keys,
+  max(n) FILTER (WHERE rccpkey IS NOT NULL) AS max_per_key,
+  coalesce(sum(n) FILTER (WHERE rccpkey IS NOT NULL AND n > 1), 0) AS shared_records
+FROM k GROUP BY rccservice
+"""
