@@ -448,3 +448,18 @@ SELECT rccservice, sum(n) AS records, count(*) FILTER (WHERE rccpkey IS NOT NULL
   coalesce(sum(n) FILTER (WHERE rccpkey IS NOT NULL AND n > 1), 0) AS shared_records
 FROM k GROUP BY rccservice
 """
+
+BANK_BAY_NORMALIZE_SQL = f"""
+WITH {_statement_sql('bay_stm_', 0)},
+r AS (SELECT file_name, row_no, {strip_sql(_cell_sql('TXNCODE'))} AS code, {_cell_sql('TXN_REF')} AS ref,
+        {_cell_sql('BANKREFNO')} AS bank_ref, {_cell_sql('POSTINGDATE')} AS posting, {_cell_sql('TIME')} AS tm,
+        {_cell_sql('DEBIT')} AS debit FROM b)
+SELECT t.file_name, t.row_no, f.row_no AS fee_row_no, f.debit AS DEBIT_fee, 'BAYDEPOSIT' AS rccservice,
+  strftime(try_strptime(t.posting || ' ' || t.tm, '%d/%m/%Y %H:%M:%S'), '%Y%m%d%H%M') AS rccpkey,
+  {amount_sql('t.debit')} AS rccamount, {amount_sql('f.debit')} AS rccfee, {date_sql('t.posting')} AS source_date,
+  coalesce(CAST(try_strptime(substr(regexp_extract(t.file_name, '_([0-9]{{14}})[._]', 1), 1, 8), '%Y%m%d') AS DATE),
+           DATE '{DEFAULT_RUN_DATE}') AS batch_date
+FROM r AS t LEFT JOIN r AS f ON f.code = 'CM' AND f.file_name = t.file_name
+  AND f.ref IS NOT DISTINCT FROM t.ref AND f.bank_ref IS NOT DISTINCT FROM t.bank_ref
+WHERE t.code = 'TW' AND {date_sql('t.posting')} IS NOT NULL
+"""

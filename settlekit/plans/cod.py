@@ -170,3 +170,19 @@ SELECT f.file_name, {_bill_cycle_sql()} AS bill_cycle,
   nullif(regexp_extract(title, 'ครั้งที่\\s*([0-9]+)', 1), '') AS bill_cycle_no
 FROM f LEFT JOIN t USING (file_name)
 """
+
+COD_POSTAL_NORMALIZE_SQL = f"""
+WITH g AS (SELECT * FROM sheet_cells WHERE starts_with(file_name, 'thaipost_cod_') AND sheet_index = 0),
+last AS (SELECT file_name, max(row_no) AS last_row FROM g GROUP BY ALL),
+f AS (SELECT g.* FROM g JOIN last USING (file_name) WHERE g.row_no >= 2 AND g.row_no <= last.last_row - 4),
+h AS (SELECT file_name, row_no AS header_row, cells AS header FROM f
+      WHERE row_no = (SELECT min(row_no) FROM f AS f2 WHERE f2.file_name = f.file_name)),
+b AS (SELECT f.file_name, f.row_no, f.cells[list_position(h.header, 'หมายเลข EMS ')] AS ems_no,
+        f.cells[list_position(h.header, 'จำนวนเงิน')] AS amount, f.cells[list_position(h.header, 'วันที่')] AS txn_date
+      FROM f JOIN h USING (file_name)
+      WHERE f.row_no > h.header_row AND len(list_filter(f.cells, lambda x: x IS NOT NULL)) > 0)
+SELECT b.file_name, row_no, ems_no, amount, txn_date, 'POSTSABUY' AS rccservice, coalesce(ems_no, 'nan') AS rccpkey,
+  {amount_sql('amount')} AS rccamount, {date_sql('txn_date')} AS source_date, c.bill_cycle, c.bill_cycle_no
+FROM b LEFT JOIN ({EXTRACT_BILL_CYCLE_SQL}) AS c USING (file_name)
+WHERE {date_sql('txn_date')} IS NOT NULL
+"""
