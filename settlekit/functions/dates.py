@@ -117,8 +117,12 @@ def _alternation(names: list[str]) -> str:
     return "(" + "|".join(n.replace(".", "\\.") for n in names) + ")"
 
 
-def parse_mixed_date(c: Column | str) -> Column:
-    """The first real date any rule gives for the text, else null.
+def _year_first(s: Column) -> Column:
+    return _rewrite(s, r"^([0-9]{4})[-/]([0-9]{1,2})[-/]([0-9]{1,2})", "$1-$2-$3", "yyyy-M-d")
+
+
+def read_by_rules(c: Column | str) -> Column:
+    """The first real date the rules give for the text, trying every rule in order.
 
     Each rule is a single regex rewrite into ``yyyy-M-d`` (or ``yyyy-MMM-d``) followed by a
     strict ``try_to_date``; English month abbreviations sit in the regex itself, so matching
@@ -139,7 +143,7 @@ def parse_mixed_date(c: Column | str) -> Column:
         _rewrite(s, rf"^{mon}{sep}{d}{sep}([0-9]{{4}})", "$3-$1-$2", "yyyy-MMM-d"),
         _rewrite(s, rf"^{d}{sep}{d}{sep}([0-9]{{4}})", "$3-$2-$1", "yyyy-M-d"),
         _rewrite(s, rf"^{d}{sep}([0-9]{{1,2}}){sep}([0-9]{{4}})", "$3-$1-$2", "yyyy-M-d"),
-        _rewrite(s, rf"^([0-9]{{4}}){sep}{d}{sep}{d}", "$1-$2-$3", "yyyy-M-d"),
+        _year_first(s),
         thai,
         _rewrite(s, rf"^{d}\s+{mon}\s+([0-9]{{4}})", "$3-$2-$1", "yyyy-MMM-d"),
         _rewrite(s, r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})", "$3-$2-$1", "yyyy-M-d"),
@@ -150,6 +154,18 @@ def parse_mixed_date(c: Column | str) -> Column:
     )
 
 
+def parse_mixed_date(c: Column | str) -> Column:
+    """The first real date any rule gives for the text, else null.
+
+    Text opening with four digits and '-' or '/' (ISO timestamps, the bulk of every feed) can
+    only be read by the year-first rule: every other rule needs the text to be digits only, to
+    open with a month name, or to have a separator within its first three characters. Such
+    text tries that rule alone, which gives the same date and skips fourteen failing rewrites.
+    """
+    s = col_of(c).cast("string")
+    return F.when(s.rlike(r"^[0-9]{4}[-/]"), _year_first(s)).otherwise(read_by_rules(s))
+
+
 def parse_buddhist_yymmdd(c: Column | str) -> Column:
     """Six digits yyMMdd in the Buddhist era: year 2500 + yy - 543; must be a real date."""
     s = col_of(c).cast("string")

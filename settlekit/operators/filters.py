@@ -35,6 +35,17 @@ class ColumnRule:
         return None
 
 
+def with_columns_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Add ``columns``, each evaluated once per row even when later filters test it.
+
+    The optimizer pushes a filter below the projection that defines a column, substituting
+    the defining expression, so an expensive expression (the mixed-date reader) would run
+    once in the filter and again in the projection. Columns produced by a one-row generator
+    are not substituted, so later filters stay above it.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))
+
+
 def apply_rule_chain(df: DataFrame, rules: list[ColumnRule]) -> DataFrame:
     """Keep rows satisfying every rule (null never matches); each ruled column is trimmed.
 

@@ -14,6 +14,7 @@ from settlekit.functions.sql_text import amount_sql, date_sql
 from settlekit.operators.classify import (
     COURIER_ALIASES, FLASH_PRODUCTS, RECONCILED_COURIERS, membership_label, recode_aliases,
 )
+from settlekit.operators.filters import with_columns_once
 from settlekit.sources.tables import AMOUNT_COLUMNS, DATE_COLUMNS, FEED_TABLES, distinct_lines, read_table
 
 
@@ -54,12 +55,12 @@ def unreadable_date_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def courier_alias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How raw courier and product codes fold into services, with row counts per raw value."""
-    cod = distinct_lines(read_table(spark, data_dir, "cod_orders")).select(
+    cod = distinct_lines(read_table(spark, data_dir, "cod_orders"), ["courier"]).select(
         F.lit("cod_orders").alias("table_name"), F.col("courier").alias("raw"))
     folded = recode_aliases("raw", COURIER_ALIASES)
     cod = cod.groupBy("table_name", "raw").agg(F.count(F.lit(1)).alias("rows")).withColumn(
         "service", F.when(folded.isin(*RECONCILED_COURIERS), folded))
-    parcel = distinct_lines(read_table(spark, data_dir, "parcel_txns")).select(
+    parcel = distinct_lines(read_table(spark, data_dir, "parcel_txns"), ["sub_product_name"]).select(
         F.lit("parcel_txns").alias("table_name"), F.col("sub_product_name").alias("raw"))
     parcel = parcel.groupBy("table_name", "raw").agg(F.count(F.lit(1)).alias("rows")).withColumn(
         "service", membership_label("raw", FLASH_PRODUCTS, "FLASH-Parcel", "POSTSABUY-Parcel"))
@@ -97,9 +98,10 @@ def terminal_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     The ranking window is partitioned by day over already aggregated (terminal, day) rows,
     so its size is bounded by the number of terminals, not by payments.
     """
-    d = distinct_lines(read_table(spark, data_dir, "gateway_payments"))
-    d = d.select("payment_terminal_id", parse_mixed_date("payment_gw_when").alias("day"),
-                 clean_amount("payment_amount").alias("amount")).where(F.col("day").isNotNull())
+    d = distinct_lines(read_table(spark, data_dir, "gateway_payments"),
+                       ["payment_terminal_id", "payment_gw_when", "payment_amount"])
+    d = with_columns_once(d, {"day": parse_mixed_date("payment_gw_when"), "amount": clean_amount("payment_amount")})
+    d = d.select("payment_terminal_id", "day", "amount").where(F.col("day").isNotNull())
     agg = d.groupBy("payment_terminal_id", "day").agg(
         F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(18,2)").alias("amount"))
     w = Window.partitionBy("day").orderBy(F.col("payments").desc())

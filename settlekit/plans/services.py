@@ -172,17 +172,20 @@ def run_all_services(spark: SparkSession, data_dir: str, services: list[str] | N
     parts = []
     for service in services:
         for source in SERVICES[service]:
-            src = source_input(spark, data_dir, source)
-            files = src.select("file_name").distinct().agg(F.count(F.lit(1)).alias("files"))
-            ann = annotated(spark, data_dir, source, run_date)
-            counts = ann.agg(
-                F.count_if(~F.col("_rejected")).alias("written"),
+            # Files come from the landed rows, counts from the annotated rows: one aggregate
+            # over both, each side leaving the other's column null.
+            files = source_input(spark, data_dir, source).select(
+                "file_name", F.lit(None).cast("boolean").alias("_rejected"))
+            rows = annotated(spark, data_dir, source, run_date).select(
+                F.lit(None).cast("string").alias("file_name"), "_rejected")
+            counts = files.unionByName(rows).agg(
+                F.count_distinct("file_name").alias("files"),
+                F.count_if(F.col("_rejected") == F.lit(False)).alias("written"),
                 F.count_if(F.col("_rejected")).alias("rejected"),
             )
-            parts.append(files.crossJoin(counts).select(
+            parts.append(counts.select(
                 F.lit(service).alias("service"), F.lit(source.name).alias("source"),
-                F.col("files").cast("bigint"), F.coalesce("written", F.lit(0)).cast("bigint").alias("written"),
-                F.coalesce("rejected", F.lit(0)).cast("bigint").alias("rejected")))
+                F.col("files").cast("bigint"), F.col("written").cast("bigint"), F.col("rejected").cast("bigint")))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -43,12 +43,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def distinct_lines(df: DataFrame) -> DataFrame:
-    """One row per delivered line.
+def distinct_lines(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per delivered line, optionally keeping only ``columns`` besides the line key.
 
     A file sent twice repeats every line identically (rows equal in file and line number are
     copies), so a whole-row ``distinct`` is the same as keeping one row per line key; it runs
     as a hash aggregate with map-side combining, so many copies of one line never meet in a
-    single task.
+    single task. Naming the columns a job reads lets the scan and the aggregate skip the rest:
+    copies agree on every column, so the projection keeps exactly one row per line.
     """
+    if columns is not None:
+        df = df.select(*LINE_KEY, *[c for c in columns if c not in LINE_KEY])
     return df.distinct()

@@ -49,7 +49,9 @@ def make_batch_writer(spark: SparkSession, raw_rows: DataFrame, normalize: Calla
                       output_dir: str, feed: str) -> Callable[[DataFrame, int], None]:
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         new = first_landings(batch, feed).join(ingested_names(spark, output_dir, batch_id), "file_name", "left_anti")
-        rows = normalize(raw_rows.join(F.broadcast(new.select("file_name")), "file_name"))
+        # No broadcast hint: a first trigger may carry every file landed so far, so AQE decides
+        # from the measured size of the new names whether to broadcast them.
+        rows = normalize(raw_rows.join(new.select("file_name"), "file_name", "left_semi"))
         out = rows.join(new, "file_name").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         out.write.mode("overwrite").partitionBy("batch_id").parquet(output_dir)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from settlekit.functions.amounts import clean_amount
-from settlekit.functions.dates import parse_mixed_date, parse_buddhist_yymmdd, to_buddhist_yymmdd
+from settlekit.functions.dates import parse_mixed_date, parse_buddhist_yymmdd, read_by_rules, to_buddhist_yymmdd
 from settlekit.functions.filenames import bill_cycle, bill_cycle_no, candidate_date, batch_date, source_type_name
 from settlekit.functions.text import strip, join_key, glob_to_regex, base_name
 
@@ -54,6 +54,32 @@ def test_mixed_date_vectors(spark):
         assert got[raw] == want, raw
 
 
+def _year_first_texts():
+    """Texts opening with four digits and a separator, valid or not, with odd tails."""
+    import itertools
+    import random
+
+    rnd = random.Random(7)
+    heads = ["2025", "0000", "9999", "1900", "2568"]
+    tails = ["", "x", " 12:00", "T10:00:00Z", ".5", "-", "/", "Apr", "มีนาคม", "  ", "\n1"]
+    out = []
+    for head, sep in itertools.product(heads, "-/"):
+        for _ in range(40):
+            month = rnd.choice(["1", "01", "12", "13", "00", "7", "", "a", "123"])
+            day = rnd.choice(["1", "01", "29", "31", "32", "00", "", "9", "300"])
+            sep2 = rnd.choice(["-", "/", ".", " ", ""])
+            out.append(f"{head}{sep}{month}{sep2}{day}{rnd.choice(tails)}")
+    return sorted(set(out))
+
+
+def test_year_first_shortcut_equals_every_rule(spark):
+    texts = _year_first_texts()
+    df = _one_col(spark, texts).select("v", parse_mixed_date("v").alias("fast"), read_by_rules("v").alias("full"))
+    differ = df.where(~F.col("fast").eqNullSafe(F.col("full"))).collect()
+    assert not differ, differ[:5]
+    assert df.where(F.col("full").isNotNull()).count() > 0
+
+
 def test_mixed_date_null_stays_null(spark):
     df = _one_col(spark, [None]).select(parse_mixed_date("v").alias("d"))
     assert df.collect()[0].d is None
