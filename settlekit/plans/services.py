@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.functions.amounts import clean_amount, zero_amount
+from settlekit.functions.sql_text import amount_sql
 from settlekit.plans import bank, cod, epay, parcel
 from settlekit.plans.canonical import DATE_UNREADABLE, DEFAULT_RUN_DATE, KEY_MISSING
 from settlekit.sources.tables import read_table
@@ -223,3 +224,40 @@ def split_accepted_rejected(annotated_df: DataFrame) -> tuple[DataFrame, DataFra
 
 def run_date_or_default(run_date: dt.date | str | None) -> str:
     return str(run_date) if run_date else DEFAULT_RUN_DATE
+
+
+# Reference SQL (DuckDB) stating what the whole-service runs return: the union of the feed
+# jobs' own reference SQL, in the canonical shape.
+COD_SERVICE_RUN_SQL = f"""
+SELECT 'cod_local' AS source, 'internal' AS side, file_name, CAST(line_no AS BIGINT) AS row_id, rccservice, rccpkey,
+  rccamount, CAST(0 AS DECIMAL(18,2)) AS rccfee, source_date, CAST(NULL AS VARCHAR) AS bill_cycle,
+  CAST(NULL AS VARCHAR) AS bill_cycle_no
+FROM ({cod.COD_INTERNAL_NORMALIZE_SQL})
+UNION ALL
+SELECT 'thaipost_cod', 'external', file_name, CAST(row_no AS BIGINT), rccservice, rccpkey, rccamount,
+  CAST(0 AS DECIMAL(18,2)), source_date, bill_cycle, bill_cycle_no
+FROM ({cod.COD_POSTAL_NORMALIZE_SQL})
+"""
+
+BANK_SERVICE_RUN_SQL = f"""
+SELECT 'bank_agent_txn' AS source, 'internal' AS side, file_name, CAST(line_no AS BIGINT) AS row_id,
+  CAST(NULL AS BIGINT) AS fee_row_no, rccservice, rccpkey, rccamount, {amount_sql('rccfee')} AS rccfee, source_date,
+  batch_date
+FROM ({bank.BANK_INTERNAL_NORMALIZE_SQL})
+UNION ALL
+SELECT 'scb_statement', 'external', file_name, CAST(line_no AS BIGINT), CAST(NULL AS BIGINT), rccservice, rccpkey,
+  rccamount, CAST(rccfee AS DECIMAL(18,2)), source_date, batch_date
+FROM ({bank.BANK_SCB_NORMALIZE_SQL})
+UNION ALL
+SELECT 'ktb_statement', 'external', file_name, CAST(row_no AS BIGINT), CAST(NULL AS BIGINT), rccservice, rccpkey,
+  rccamount, CAST(rccfee AS DECIMAL(18,2)), source_date, batch_date
+FROM ({bank.BANK_KTB_NORMALIZE_SQL})
+UNION ALL
+SELECT 'bay_statement', 'external', file_name, CAST(row_no AS BIGINT), CAST(fee_row_no AS BIGINT), rccservice,
+  rccpkey, rccamount, CAST(rccfee AS DECIMAL(18,2)), source_date, batch_date
+FROM ({bank.BANK_BAY_NORMALIZE_SQL})
+UNION ALL
+SELECT 'bbl_statement', 'external', file_name, CAST(row_no AS BIGINT), CAST(NULL AS BIGINT), rccservice, rccpkey,
+  rccamount, CAST(rccfee AS DECIMAL(18,2)), source_date, batch_date
+FROM ({bank.BANK_BBL_NORMALIZE_SQL})
+"""
