@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from settlekit.functions.amounts import clean_amount, zero_amount
 from settlekit.functions.dates import parse_mixed_date
 from settlekit.functions.filenames import batch_date, source_type_name
-from settlekit.functions.sql_text import amount_sql, date_sql
+from settlekit.functions.sql_text import amount_sql, date_sql, strip_sql
 from settlekit.functions.text import quote, strip
 from settlekit.operators.classify import FLASH_PRODUCTS, first_word_label, membership_label
 from settlekit.operators.grid import (
@@ -187,3 +187,31 @@ SELECT file_name, line_no, tracking_code, sub_product_name, cost_price, trns_dat
   coalesce(CAST(try_strptime(d8, '%Y%m%d') AS DATE), DATE '{DEFAULT_RUN_DATE}') AS batch_date
 FROM l WHERE {date_sql('trns_date')} IS NOT NULL
 """
+
+# Reference SQL (DuckDB) stating what the courier invoice job returns (run date 2025-05-01):
+# first sheets of 'Invoice_' workbooks, positional cells of rows from 13 on, account in C8.
+INVOICE_KERRY_NORMALIZE_SQL = f"""
+WITH g AS (SELECT DISTINCT * FROM sheet_cells WHERE starts_with(file_name, '{INVOICE_PREFIX}') AND sheet_index = 0),
+w AS (SELECT file_name, max(len(cells)) AS width FROM g WHERE row_no >= {INVOICE_FIRST_ROW} GROUP BY ALL),
+a AS (SELECT file_name, cells[{INVOICE_ACCOUNT_CELL[1] + 1}] AS kex_account FROM g WHERE row_no = {INVOICE_ACCOUNT_CELL[0]}),
+b AS (SELECT g.file_name, g.row_no, a.kex_account, w.width,
+        g.cells[{INVOICE_COLUMNS.index('Consignment') + 1}] AS consignment,
+        g.cells[{INVOICE_COLUMNS.index('Charge Type') + 1}] AS charge_type,
+        g.cells[{INVOICE_COLUMNS.index('Charge Amount (VAT exclusive)') + 1}] AS charge_amount,
+        g.cells[{INVOICE_COLUMNS.index('Pickup Date') + 1}] AS pickup_date,
+        string_split(g.file_name, '_') AS parts
+      FROM g JOIN w USING (file_name) LEFT JOIN a USING (file_name) WHERE g.row_no >= {INVOICE_FIRST_ROW}),
+k AS (SELECT *, CASE WHEN len(parts) >= 4 THEN parts[len(parts) - 1] WHEN len(parts) = 3 THEN parts[3] END AS item
+      FROM b),
+d AS (SELECT *, coalesce(CASE WHEN regexp_full_match(item, '[0-9]{{6}}')
+                              THEN CAST(try_strptime('20' || item, '%Y%m%d') AS DATE) END,
+                         DATE '{DEFAULT_RUN_DATE}') AS batch_date FROM k)
+SELECT file_name, CAST(row_no AS BIGINT) AS row_no, consignment, charge_type, charge_amount, pickup_date, kex_account,
+  'KEX-INV-' || upper(coalesce(regexp_extract({strip_sql('charge_type')}, '^(\\S+)', 1), '')) AS rccservice,
+  {strip_sql('consignment')} AS rccpkey, {amount_sql('charge_amount')} AS rccamount,
+  CAST(0 AS DECIMAL(18,2)) AS rccfee,
+  CASE WHEN pickup_date IS NULL THEN batch_date ELSE {date_sql('pickup_date')} END AS source_date, batch_date
+FROM d
+WHERE width = {len(INVOICE_COLUMNS)}
+  AND (CASE WHEN pickup_date IS NULL THEN batch_date ELSE {date_sql('pickup_date')} END) IS NOT NULL
+"""

@@ -261,3 +261,25 @@ SELECT 'bbl_statement', 'external', file_name, CAST(row_no AS BIGINT), CAST(NULL
   rccamount, CAST(rccfee AS DECIMAL(18,2)), source_date, batch_date
 FROM ({bank.BANK_BBL_NORMALIZE_SQL})
 """
+
+PARCEL_SERVICE_RUN_SQL = f"""
+SELECT 'parcel_local' AS source, 'internal' AS side, file_name, CAST(line_no AS BIGINT) AS row_id, rccservice, rccpkey,
+  rccamount, CAST(rccfee AS DECIMAL(18,2)) AS rccfee, source_date, CAST(NULL AS VARCHAR) AS kex_account
+FROM ({parcel.PARCEL_INTERNAL_NORMALIZE_SQL})
+UNION ALL
+SELECT 'kerry_invoice', 'external', file_name, CAST(row_no AS BIGINT), rccservice, rccpkey, rccamount,
+  CAST(rccfee AS DECIMAL(18,2)), source_date, kex_account
+FROM ({parcel.INVOICE_KERRY_NORMALIZE_SQL})
+"""
+
+_ALL_RECORDS_SQL = " UNION ALL ".join(
+    f"SELECT side, rccservice, rccpkey, rccamount, rccfee, source_date FROM ({sql})"
+    for sql in (epay.EPAY_SERVICE_RUN_SQL, COD_SERVICE_RUN_SQL, PARCEL_SERVICE_RUN_SQL, BANK_SERVICE_RUN_SQL))
+
+DAILY_SERVICE_TOTALS_SQL = f"""
+SELECT source_date, rccservice, side, count(*) AS records, sum(rccamount)::DECIMAL(18,2) AS amount,
+  coalesce(sum(rccfee), 0)::DECIMAL(18,2) AS fee, count(DISTINCT rccpkey) AS keys
+FROM ({_ALL_RECORDS_SQL})
+WHERE source_date IS NOT NULL AND rccservice IS NOT NULL
+GROUP BY source_date, rccservice, side
+"""
