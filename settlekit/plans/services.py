@@ -272,14 +272,7 @@ SELECT 'kerry_invoice', 'external', file_name, CAST(row_no AS BIGINT), rccservic
 FROM ({parcel.INVOICE_KERRY_NORMALIZE_SQL})
 """
 
-_ALL_RECORDS_SQL = " UNION ALL ".join(
+# Every service run's records in the shape the cross-service reports read.
+ALL_RECORDS_SQL = " UNION ALL ".join(
     f"SELECT side, rccservice, rccpkey, rccamount, rccfee, source_date FROM ({sql})"
     for sql in (epay.EPAY_SERVICE_RUN_SQL, COD_SERVICE_RUN_SQL, PARCEL_SERVICE_RUN_SQL, BANK_SERVICE_RUN_SQL))
-
-DAILY_SERVICE_TOTALS_SQL = f"""
-SELECT source_date, rccservice, side, count(*) AS records, sum(rccamount)::DECIMAL(18,2) AS amount,
-  coalesce(sum(rccfee), 0)::DECIMAL(18,2) AS fee, count(DISTINCT rccpkey) AS keys
-FROM ({_ALL_RECORDS_SQL})
-WHERE source_date IS NOT NULL AND rccservice IS NOT NULL
-GROUP BY source_date, rccservice, side
-"""
