@@ -10,11 +10,13 @@ from pyspark.sql.window import Window
 
 from settlekit.functions.amounts import clean_amount
 from settlekit.functions.dates import parse_mixed_date, status_of
+from settlekit.functions.filenames import candidate_date
 from settlekit.functions.sql_text import amount_sql, date_sql
 from settlekit.operators.classify import (
     COURIER_ALIASES, FLASH_PRODUCTS, RECONCILED_COURIERS, membership_label, recode_aliases,
 )
 from settlekit.operators.filters import with_columns_once
+from settlekit.plans.files import FEED_DATE_STRATEGY
 from settlekit.sources.tables import AMOUNT_COLUMNS, DATE_COLUMNS, FEED_TABLES, distinct_lines, read_table
 
 
@@ -108,6 +110,41 @@ def terminal_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg.withColumn("rank", F.dense_rank().over(w).cast("int"))
 
 
+# Business-date column each feed's normalize job reads, and the feed whose file-name date
+# strategy applies to the table's files.
+LINE_DATE_COLUMN = {
+    "gateway_payments": ("payment_gw_when", "epay_local"),
+    "wallet_settlements": ("settlement_time", "tmnwallet"),
+    "qr_settlements": ("original_transaction_date", "kbank_qr"),
+    "cod_orders": ("sale_date", "cod_local"),
+    "parcel_txns": ("trns_date", "parcel_local"),
+    "agent_orders": ("batchdate", "bank_agent_txn"),
+    "scb_statement_lines": ("txn_date", "scb_statement"),
+}
+
+
+def late_lines(df: DataFrame, table_name: str, date_col: str, strategy: str) -> DataFrame:
+    """Lines and files per number of days the line's business date lies before its file's date.
+
+    Each delivered line counts once (re-sent copies collapse); lines whose date text or file
+    name carries no readable date are left out. ``days_late`` above zero marks late lines.
+    """
+    d = distinct_lines(df, [date_col])
+    d = with_columns_once(d, {"line_date": parse_mixed_date(date_col),
+                              "file_date": candidate_date(F.col("file_name"), strategy)})
+    d = d.where(F.col("line_date").isNotNull() & F.col("file_date").isNotNull())
+    return d.groupBy(F.datediff("file_date", "line_date").alias("days_late")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_distinct("file_name").alias("files"),
+    ).select(F.lit(table_name).alias("source_table"), "days_late", "lines", "files")
+
+
+def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed table, how many lines arrive how many days after their business date."""
+    parts = [late_lines(read_table(spark, data_dir, t), t, col, FEED_DATE_STRATEGY.get(feed, "first8"))
+             for t, (col, feed) in LINE_DATE_COLUMN.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 # Reference SQL (DuckDB) stating what the profiling jobs return.
 
 def _union_sql(columns: dict[str, list[str]]) -> str:
@@ -166,3 +203,32 @@ GROUP BY file_name HAVING max(n) > 1"""
 
 
 DEDUPE_REDELIVERED_FILES_SQL = " UNION ALL ".join(_dedupe_sql(t) for t in FEED_TABLES)
+
+
+def _file_date_sql(strategy: str) -> str:
+    """File-name date of the strategies the feed tables use, as DuckDB SQL over ``file_name``."""
+    stem = "regexp_replace(file_name, '\\.[^./]*$', '')"
+
+    def yyyymmdd(x: str) -> str:
+        return f"CASE WHEN regexp_full_match({x}, '[0-9]{{8}}') THEN CAST(try_strptime({x}, '%Y%m%d') AS DATE) END"
+
+    first8 = yyyymmdd("list_extract(regexp_extract_all(file_name, '[0-9]{8}'), 1)")
+    if strategy == "last_token":
+        return date_sql(f"list_last(regexp_extract_all({stem}, '[0-9]{{8}}|[0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{2}}'))")
+    if strategy == "last8":
+        return yyyymmdd(f"list_last(regexp_extract_all({stem}, '[0-9]{{8}}'))")
+    if strategy == "first8":
+        return first8
+    if strategy == "stamp14":
+        stamp = "regexp_extract(file_name, '_([0-9]{14})[._]', 1)"
+        return f"CASE WHEN {stamp} <> '' THEN {yyyymmdd(f'substr({stamp}, 1, 8)')} ELSE {first8} END"
+    raise ValueError(strategy)
+
+
+LATE_LINES_REPORT_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS source_table, datediff('day', line_date, file_date) AS days_late, count(*) AS lines,
+  count(DISTINCT file_name) AS files
+FROM (SELECT file_name, {date_sql(col)} AS line_date, {_file_date_sql(FEED_DATE_STRATEGY.get(feed, 'first8'))} AS file_date
+      FROM (SELECT DISTINCT file_name, line_no, {col} FROM {t}))
+WHERE line_date IS NOT NULL AND file_date IS NOT NULL
+GROUP BY 1, 2""" for t, (col, feed) in LINE_DATE_COLUMN.items())

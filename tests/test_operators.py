@@ -157,3 +157,23 @@ def test_fee_variance(spark):
     got = {(str(r.source_date), r.rccservice): (str(r.expected_fee), str(r.charged_fee), str(r.fee_difference))
            for r in fee_variance(recs).collect()}
     assert got == {("2025-03-01", "K"): ("20.00", "15.00", "-5.00"), ("2025-03-02", "B"): ("0.00", "5.00", "5.00")}
+
+
+def test_late_lines_counts_each_line_once(spark):
+    from settlekit.plans.profiling import late_lines
+
+    f1, f2, f3 = "epay_local_20250310_0001.csv", "epay_local_20250310_0002.csv", "epay_local_20250310_0003.csv"
+    df = spark.createDataFrame([
+        (f1, 1, "2025-03-10 10:00:00.000"),   # same day
+        (f1, 2, "2025-03-08 09:00:00.000"),   # two days late
+        (f1, 2, "2025-03-08 09:00:00.000"),   # re-sent copy of the line above
+        (f2, 1, "2025-03-07"),                # three days late
+        (f2, 2, None),                        # no date: left out
+        (f2, 3, "junk"),                      # unreadable: left out
+        (f3, 1, "2025-03-12"),                # dated after its file
+        (f3, 2, "8/3/2025"),                  # day-first, two days late
+        ("readme.txt", 1, "2025-03-01"),      # no date in the file name: left out
+    ], "file_name string, line_no bigint, payment_gw_when string")
+    got = rows(late_lines(df, "gateway_payments", "payment_gw_when", "last_token"),
+               "days_late", "lines", "files")
+    assert got == [(-2, 1, 1), (0, 1, 1), (2, 2, 2), (3, 1, 1)]
