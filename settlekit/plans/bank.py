@@ -408,24 +408,26 @@ FROM n
 WHERE {strip_sql(_cell_sql('Description'))} = 'MISCELLANEOUS PAYMENT' AND {date_sql(_cell_sql('Value Date'))} IS NOT NULL
 """
 
-_MONTH_FIRST_SQL = ("['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d', '%Y/%m/%d', "
+MONTH_FIRST_FORMATS_SQL = ("['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d', '%Y/%m/%d', "
                     "'%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M', '%m/%d/%Y', '%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M', "
                     "'%d/%m/%Y', '%d %b %Y', '%Y%m%d', '%Y%m%d%H%M']")
 
-BANK_INTERNAL_NORMALIZE_SQL = f"""
-WITH d AS (SELECT *, try_strptime(trim(batchdate), {_MONTH_FIRST_SQL}) AS kd,
-                  try_strptime(trim(order_created), {_MONTH_FIRST_SQL}) AS km
-           FROM (SELECT DISTINCT * FROM agent_orders)
-           WHERE order_service IS NULL OR order_service <> 'GSBDEPOSITONLINE')
-SELECT file_name, line_no, order_service, order_ref,
-  CASE WHEN order_service = 'BAACDEPOSITPOS' THEN 'BAACDEPOSIT' ELSE order_service END AS rccservice,
-  CASE WHEN order_service IN ('BAACDEPOSIT', 'BAACDEPOSITPOS', 'SCBDEPOSIT', 'SCBDEPOSITPOS', 'BBLDEPOSIT')
+# Match key of an agent order, given its business day ``kd`` and creation minute ``km``.
+AGENT_KEY_SQL = """CASE WHEN order_service IN ('BAACDEPOSIT', 'BAACDEPOSITPOS', 'SCBDEPOSIT', 'SCBDEPOSITPOS', 'BBLDEPOSIT')
          THEN strftime(kd, '%Y%m%d')
        WHEN order_service = 'BAYDEPOSIT' THEN strftime(km, '%Y%m%d%H%M')
        WHEN order_service = 'KBANKDEPOSIT' THEN order_ref
        WHEN order_service = 'CIMBDEPOSIT' THEN order_gwref
        WHEN order_service = 'KTBDEPOSIT' THEN order_ref7
-       ELSE order_ref END AS rccpkey,
+       ELSE order_ref END"""
+BANK_INTERNAL_NORMALIZE_SQL = f"""
+WITH d AS (SELECT *, try_strptime(trim(batchdate), {MONTH_FIRST_FORMATS_SQL}) AS kd,
+                  try_strptime(trim(order_created), {MONTH_FIRST_FORMATS_SQL}) AS km
+           FROM (SELECT DISTINCT * FROM agent_orders)
+           WHERE order_service IS NULL OR order_service <> 'GSBDEPOSITONLINE')
+SELECT file_name, line_no, order_service, order_ref,
+  CASE WHEN order_service = 'BAACDEPOSITPOS' THEN 'BAACDEPOSIT' ELSE order_service END AS rccservice,
+  {AGENT_KEY_SQL} AS rccpkey,
   {amount_sql('order_amount')} AS rccamount,
   CASE WHEN order_service = 'BBLDEPOSIT' THEN order_fee
        WHEN order_service IN ('KBANKDEPOSIT', 'KTBDEPOSIT', 'BAYDEPOSIT', 'SCBDEPOSIT') THEN '10.00'

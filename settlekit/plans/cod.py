@@ -124,11 +124,14 @@ def extract_bill_cycle_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Reference SQL (DuckDB) stating what the internal COD job returns.
+# Courier code with aliases folded into their service.
+COURIER_SERVICE_SQL = """CASE WHEN courier IN ('FLSESP', 'FLEB') THEN 'FLASH'
+  WHEN courier IN ('KEXEASY', 'KEXFRUIT', 'KERRY', 'KEXF') THEN 'KEX'
+  ELSE courier END"""
+
 COD_INTERNAL_NORMALIZE_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM cod_orders),
-l AS (SELECT *, CASE WHEN courier IN ('FLSESP', 'FLEB') THEN 'FLASH'
-                     WHEN courier IN ('KEXEASY', 'KEXFRUIT', 'KERRY', 'KEXF') THEN 'KEX'
-                     ELSE courier END AS rccservice FROM d)
+l AS (SELECT *, {COURIER_SERVICE_SQL} AS rccservice FROM d)
 SELECT file_name, line_no, sale_date, courier, tracking_code, cod_amount, rccservice, tracking_code AS rccpkey,
   {amount_sql('cod_amount')} AS rccamount, {date_sql('sale_date')} AS source_date
 FROM l WHERE rccservice IN ('POSTSABUY', 'FLASH', 'KEX') AND {date_sql('sale_date')} IS NOT NULL

@@ -233,7 +233,7 @@ def classify_epay_rules_job(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reference SQL (DuckDB, tables registered as views under their names) stating what the
 # e-payment jobs return, independently of the Spark code above.
 
-_ORIGIN_LABEL_SQL = """CASE
+ORIGIN_LABEL_SQL = """CASE
   WHEN starts_with(payment_origin, 'device-POS') THEN 'pos'
   WHEN starts_with(payment_origin, 'site-bpos') THEN 'bpos'
   WHEN starts_with(payment_origin, 'site-mall-north') OR starts_with(payment_origin, 'site-mall-east')
@@ -243,14 +243,17 @@ _ORIGIN_LABEL_SQL = """CASE
   WHEN starts_with(payment_origin, 'site-vending') THEN 'jsk_vending'
   ELSE 'unknown' END"""
 
+# Service label of a gateway line from its origin's base label (column ``base``).
+GATEWAY_LABEL_SQL = """CASE
+  WHEN payment_sof IN ('alipay-scb2', 'wechat-scb2') AND (base <> 'unknown' OR payment_origin = 'site-foodcourt')
+    THEN payment_sof
+  WHEN starts_with(payment_terminal_id, 'POS') THEN 'pos'
+  ELSE base END"""
+
 EPAY_INTERNAL_NORMALIZE_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM gateway_payments),
-b AS (SELECT *, {_ORIGIN_LABEL_SQL} AS base FROM d),
-l AS (SELECT *, CASE
-        WHEN payment_sof IN ('alipay-scb2', 'wechat-scb2') AND (base <> 'unknown' OR payment_origin = 'site-foodcourt')
-          THEN payment_sof
-        WHEN starts_with(payment_terminal_id, 'POS') THEN 'pos'
-        ELSE base END AS rccservice FROM b)
+b AS (SELECT *, {ORIGIN_LABEL_SQL} AS base FROM d),
+l AS (SELECT *, {GATEWAY_LABEL_SQL} AS rccservice FROM b)
 SELECT file_name, line_no, payment_gw_when, payment_origin, payment_sof, payment_terminal_id, payment_ref,
   payment_gw_ref, payment_ref1, payment_ref2, payment_amount, rccservice,
   CASE WHEN rccservice IN ('alipay-scb2', 'wechat-scb2') THEN {key_sql('payment_ref', 'rccservice')}
@@ -265,14 +268,17 @@ FROM l
 WHERE rccservice <> 'unknown' AND payment_origin IS NOT NULL AND {date_sql('payment_gw_when')} IS NOT NULL
 """
 
+# Service label of a wallet settlement line.
+WALLET_LABEL_SQL = """CASE
+  WHEN merchant_id = '010000000000000001001' AND shop_id = 'S00007' THEN 'easy'
+  WHEN (merchant_id = '010000000000000001002' AND shop_id = 'S00105')
+    OR (merchant_id = '010000000000000002001' AND shop_id = 'S00312') THEN 'pos'
+  WHEN starts_with(partner_shop_id, 'M') THEN 'jsk_vending'
+  ELSE 'unknown' END"""
+
 EPAY_WALLET_NORMALIZE_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM wallet_settlements),
-l AS (SELECT *, CASE
-        WHEN merchant_id = '010000000000000001001' AND shop_id = 'S00007' THEN 'easy'
-        WHEN (merchant_id = '010000000000000001002' AND shop_id = 'S00105')
-          OR (merchant_id = '010000000000000002001' AND shop_id = 'S00312') THEN 'pos'
-        WHEN starts_with(partner_shop_id, 'M') THEN 'jsk_vending'
-        ELSE 'unknown' END AS rccservice FROM d)
+l AS (SELECT *, {WALLET_LABEL_SQL} AS rccservice FROM d)
 SELECT file_name, line_no, settlement_time, merchant_id, shop_id, partner_shop_id, partner_transaction_id,
   transaction_id, amount, rccservice,
   CASE WHEN rccservice = 'pos' THEN {key_sql('partner_transaction_id', 'transaction_id', 'rccservice')}
@@ -282,7 +288,7 @@ FROM l WHERE rccservice <> 'unknown' AND {date_sql('settlement_time')} IS NOT NU
 """
 
 
-def _prefix_case(col: str, rules) -> str:
+def prefix_case_sql(col: str, rules) -> str:
     whens = []
     for rule in rules:
         hit = " OR ".join(f"starts_with({col}, '{p}')" for p in rule.prefixes)
@@ -293,7 +299,7 @@ def _prefix_case(col: str, rules) -> str:
 
 EPAY_KBANK_QR_NORMALIZE_SQL = f"""
 WITH d AS (SELECT DISTINCT * FROM qr_settlements),
-l AS (SELECT *, {_prefix_case('ref2', RULE_SET_C)} AS rccservice FROM d)
+l AS (SELECT *, {prefix_case_sql('ref2', RULE_SET_C)} AS rccservice FROM d)
 SELECT file_name, line_no, ref1, ref2, original_transaction_date, amount, rccservice,
   CASE WHEN rccservice = 'pos' THEN {key_sql('ref1', 'rccservice')}
        ELSE {key_sql('ref1', 'ref2', 'rccservice')} END AS rccpkey,
@@ -303,8 +309,8 @@ FROM l WHERE rccservice <> 'unknown' AND ref2 IS NOT NULL AND {date_sql('origina
 """
 
 CLASSIFY_EPAY_RULES_SQL = f"""
-SELECT ref_text, {_prefix_case('ref_text', RULE_SET_A)} AS label_a, {_prefix_case('ref_text', RULE_SET_B)} AS label_b,
-  {_prefix_case('ref_text', RULE_SET_C)} AS label_c
+SELECT ref_text, {prefix_case_sql('ref_text', RULE_SET_A)} AS label_a, {prefix_case_sql('ref_text', RULE_SET_B)} AS label_b,
+  {prefix_case_sql('ref_text', RULE_SET_C)} AS label_c
 FROM (SELECT DISTINCT ref2 AS ref_text FROM qr_settlements WHERE ref2 IS NOT NULL)
 """
 

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from settlekit.functions.amounts import clean_amount, zero_amount
-from settlekit.functions.sql_text import amount_sql
+from settlekit.functions.sql_text import amount_sql, date_sql, key_sql, strip_sql
 from settlekit.plans import bank, cod, epay, parcel
 from settlekit.plans.canonical import DATE_UNREADABLE, DEFAULT_RUN_DATE, KEY_MISSING
 from settlekit.sources.tables import read_table
@@ -276,3 +276,66 @@ FROM ({parcel.INVOICE_KERRY_NORMALIZE_SQL})
 ALL_RECORDS_SQL = " UNION ALL ".join(
     f"SELECT side, rccservice, rccpkey, rccamount, rccfee, source_date FROM ({sql})"
     for sql in (epay.EPAY_SERVICE_RUN_SQL, COD_SERVICE_RUN_SQL, PARCEL_SERVICE_RUN_SQL, BANK_SERVICE_RUN_SQL))
+
+
+def _reject_sql(table: str, date_col: str, rows: str, key_missing: str, extra_reject: str = "FALSE") -> str:
+    """Rejected lines of one feed: ``rows`` is the SQL of the lines that pass its filters."""
+    bad_date = f"({date_col} IS NULL OR {date_sql(date_col)} IS NULL)"
+    return f"""
+SELECT '{table}' AS source_table, file_name, CAST(line_no AS BIGINT) AS line_no,
+  list_sort(list_filter([CASE WHEN {bad_date} THEN '{DATE_UNREADABLE}' END,
+                         CASE WHEN coalesce({key_missing}, FALSE) THEN '{KEY_MISSING}' END], lambda x: x IS NOT NULL)) AS reasons,
+  {date_col} AS raw
+FROM ({rows}) AS r
+WHERE {bad_date} OR coalesce({extra_reject}, FALSE)"""
+
+
+QUARANTINE_REJECTS_SQL = " UNION ALL ".join([
+    _reject_sql(
+        "gateway_payments", "payment_gw_when",
+        f"SELECT *, {epay.GATEWAY_LABEL_SQL} AS rccservice FROM (SELECT *, {epay.ORIGIN_LABEL_SQL} AS base "
+        "FROM (SELECT DISTINCT * FROM gateway_payments)) WHERE "
+        f"{epay.GATEWAY_LABEL_SQL} <> 'unknown'",
+        """CASE WHEN rccservice IN ('alipay-scb2', 'wechat-scb2') THEN payment_ref IS NULL
+                WHEN rccservice = 'jsk_vending' AND payment_sof = 'tmnwallet' THEN payment_ref IS NULL
+                WHEN rccservice IN ('pos', 'easy') AND payment_sof = 'tmnwallet-truemoney'
+                  THEN payment_ref IS NULL AND payment_gw_ref IS NULL
+                WHEN rccservice = 'pos' THEN payment_ref1 IS NULL
+                ELSE payment_ref1 IS NULL AND payment_ref2 IS NULL END""",
+        "payment_origin IS NULL"),
+    _reject_sql(
+        "wallet_settlements", "settlement_time",
+        f"SELECT *, {epay.WALLET_LABEL_SQL} AS rccservice FROM (SELECT DISTINCT * FROM wallet_settlements) "
+        f"WHERE {epay.WALLET_LABEL_SQL} <> 'unknown'",
+        """CASE WHEN rccservice = 'pos' THEN partner_transaction_id IS NULL AND transaction_id IS NULL
+                ELSE partner_transaction_id IS NULL END"""),
+    _reject_sql(
+        "qr_settlements", "original_transaction_date",
+        f"SELECT *, {epay.prefix_case_sql('ref2', epay.RULE_SET_C)} AS rccservice "
+        f"FROM (SELECT DISTINCT * FROM qr_settlements) "
+        f"WHERE {epay.prefix_case_sql('ref2', epay.RULE_SET_C)} <> 'unknown'",
+        "CASE WHEN rccservice = 'pos' THEN ref1 IS NULL ELSE ref1 IS NULL AND ref2 IS NULL END",
+        "ref2 IS NULL"),
+    _reject_sql(
+        "cod_orders", "sale_date",
+        f"SELECT * FROM (SELECT DISTINCT * FROM cod_orders) "
+        f"WHERE {cod.COURIER_SERVICE_SQL} IN ('POSTSABUY', 'FLASH', 'KEX')",
+        "tracking_code IS NULL"),
+    _reject_sql("parcel_txns", "trns_date", "SELECT DISTINCT * FROM parcel_txns", "tracking_code IS NULL"),
+    _reject_sql(
+        "agent_orders", "batchdate",
+        f"SELECT *, {bank.AGENT_KEY_SQL} AS rccpkey FROM ("
+        f"SELECT *, try_strptime(trim(batchdate), {bank.MONTH_FIRST_FORMATS_SQL}) AS kd, "
+        f"try_strptime(trim(order_created), {bank.MONTH_FIRST_FORMATS_SQL}) AS km "
+        "FROM (SELECT DISTINCT * FROM agent_orders) "
+        "WHERE order_service IS NULL OR order_service <> 'GSBDEPOSITONLINE')",
+        "rccpkey IS NULL",
+        "(order_service IN ('BAACDEPOSIT', 'BAACDEPOSITPOS', 'SCBDEPOSIT', 'SCBDEPOSITPOS', 'BBLDEPOSIT') AND kd IS NULL)"
+        " OR (order_service = 'BAYDEPOSIT' AND km IS NULL)"),
+    _reject_sql(
+        "scb_statement_lines", "txn_date",
+        f"SELECT * FROM (SELECT DISTINCT * FROM scb_statement_lines) "
+        f"WHERE {strip_sql('transaction_code')} = 'CW' "
+        f"OR ({strip_sql('transaction_code')} = 'XW' AND contains(lower(description), 'deposit'))",
+        "FALSE"),
+])
