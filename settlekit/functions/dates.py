@@ -22,6 +22,8 @@ Six-digit Buddhist-era yyMMdd texts, sent by one bank, have their own reader.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -157,12 +159,27 @@ def read_by_rules(c: Column | str) -> Column:
 def parse_mixed_date(c: Column | str) -> Column:
     """The first real date any rule gives for the text, else null.
 
+    The expression is large, so the one built for a column name is kept and reused: a column
+    expression does not belong to any DataFrame, and building it again for every job would only
+    repeat several hundred calls into the JVM.
+
     Text opening with four digits and '-' or '/' (ISO timestamps, the bulk of every feed) can
     only be read by the year-first rule: every other rule needs the text to be digits only, to
     open with a month name, or to have a separator within its first three characters. Such
     text tries that rule alone, which gives the same date and skips fourteen failing rewrites.
     """
-    s = col_of(c).cast("string")
+    if isinstance(c, str):
+        return _parse_named(c)
+    return _parse(c)
+
+
+@functools.lru_cache(maxsize=512)
+def _parse_named(name: str) -> Column:
+    return _parse(col_of(name))
+
+
+def _parse(c: Column) -> Column:
+    s = c.cast("string")
     return F.when(s.rlike(r"^[0-9]{4}[-/]"), _year_first(s)).otherwise(read_by_rules(s))
 
 
