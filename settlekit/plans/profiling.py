@@ -205,7 +205,7 @@ GROUP BY file_name HAVING max(n) > 1"""
 DEDUPE_REDELIVERED_FILES_SQL = " UNION ALL ".join(_dedupe_sql(t) for t in FEED_TABLES)
 
 
-def _file_date_sql(strategy: str) -> str:
+def file_date_sql(strategy: str) -> str:
     """File-name date of the strategies the feed tables use, as DuckDB SQL over ``file_name``."""
     stem = "regexp_replace(file_name, '\\.[^./]*$', '')"
 
@@ -228,7 +228,7 @@ def _file_date_sql(strategy: str) -> str:
 LATE_LINES_REPORT_SQL = " UNION ALL ".join(f"""
 SELECT '{t}' AS source_table, datediff('day', line_date, file_date) AS days_late, count(*) AS lines,
   count(DISTINCT file_name) AS files
-FROM (SELECT file_name, {date_sql(col)} AS line_date, {_file_date_sql(FEED_DATE_STRATEGY.get(feed, 'first8'))} AS file_date
+FROM (SELECT file_name, {date_sql(col)} AS line_date, {file_date_sql(FEED_DATE_STRATEGY.get(feed, 'first8'))} AS file_date
       FROM (SELECT DISTINCT file_name, line_no, {col} FROM {t}))
 WHERE line_date IS NOT NULL AND file_date IS NOT NULL
 GROUP BY 1, 2""" for t, (col, feed) in LINE_DATE_COLUMN.items())
