@@ -16,7 +16,7 @@ from settlekit.operators.classify import (
     COURIER_ALIASES, FLASH_PRODUCTS, RECONCILED_COURIERS, membership_label, recode_aliases,
 )
 from settlekit.operators.filters import with_columns_once
-from settlekit.plans.files import FEED_DATE_STRATEGY
+from settlekit.plans.files import FEED_DATE_STRATEGY, file_date_sql
 from settlekit.sources.tables import AMOUNT_COLUMNS, DATE_COLUMNS, FEED_TABLES, distinct_lines, read_table
 
 
@@ -205,26 +205,6 @@ GROUP BY file_name HAVING max(n) > 1"""
 DEDUPE_REDELIVERED_FILES_SQL = " UNION ALL ".join(_dedupe_sql(t) for t in FEED_TABLES)
 
 
-def file_date_sql(strategy: str) -> str:
-    """File-name date of the strategies the feed tables use, as DuckDB SQL over ``file_name``."""
-    stem = "regexp_replace(file_name, '\\.[^./]*$', '')"
-
-    def yyyymmdd(x: str) -> str:
-        return f"CASE WHEN regexp_full_match({x}, '[0-9]{{8}}') THEN CAST(try_strptime({x}, '%Y%m%d') AS DATE) END"
-
-    first8 = yyyymmdd("list_extract(regexp_extract_all(file_name, '[0-9]{8}'), 1)")
-    if strategy == "last_token":
-        return date_sql(f"list_last(regexp_extract_all({stem}, '[0-9]{{8}}|[0-9]{{2}}\\.[0-9]{{2}}\\.[0-9]{{2}}'))")
-    if strategy == "last8":
-        return yyyymmdd(f"list_last(regexp_extract_all({stem}, '[0-9]{{8}}'))")
-    if strategy == "first8":
-        return first8
-    if strategy == "stamp14":
-        stamp = "regexp_extract(file_name, '_([0-9]{14})[._]', 1)"
-        return f"CASE WHEN {stamp} <> '' THEN {yyyymmdd(f'substr({stamp}, 1, 8)')} ELSE {first8} END"
-    raise ValueError(strategy)
-
-
 LATE_LINES_REPORT_SQL = " UNION ALL ".join(f"""
 SELECT '{t}' AS source_table, datediff('day', line_date, file_date) AS days_late, count(*) AS lines,
   count(DISTINCT file_name) AS files
