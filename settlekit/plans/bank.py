@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from settlekit.functions.amounts import clean_amount, zero_amount
 from settlekit.functions.dates import day_key, parse_buddhist_yymmdd, parse_mixed_date, parse_month_first_timestamp
 from settlekit.functions.filenames import batch_date
-from settlekit.functions.sql_text import amount_sql, date_sql, strip_sql
+from settlekit.functions.sql_text import amount_sql, date_sql, strip_sql, kept_sql
 from settlekit.functions.text import strip
 from settlekit.operators.fees import join_fee_rows, next_row_value
 from settlekit.operators.filters import ColumnRule, apply_rule_chain
@@ -379,7 +379,9 @@ def _cell_sql(name: str, offset: int = 0, t: str = "") -> str:
     return f"{c}[list_position({p}, '{name}') + {offset}]"
 
 
-BANK_KTB_NORMALIZE_SQL = f"""
+def bank_ktb_sql(accepted: bool = True) -> str:
+    """Rows of the job that pass its filters: accepted ones, or with ``accepted=False`` the rejected."""
+    return f"""
 WITH {_statement_sql('ktb_stm_', 10)},
 n AS (SELECT b.*, CASE WHEN {strip_sql(_cell_sql('Transaction Code', t='nx.'))} = 'BADFE'
                        THEN {amount_sql(_cell_sql('Amount', t='nx.'))} END AS next_fee
@@ -391,10 +393,15 @@ SELECT file_name, row_no, 'KTBDEPOSIT' AS rccservice, split_part({_cell_sql('Tra
            DATE '{DEFAULT_RUN_DATE}') AS batch_date
 FROM n
 WHERE {strip_sql(_cell_sql('Transaction Code'))} = 'BADWT' AND contains({_cell_sql('Transaction Code', 1)}, '/')
-  AND {date_sql(_cell_sql('Date'))} IS NOT NULL
+  AND {kept_sql(f"{date_sql(_cell_sql('Date'))} IS NOT NULL", accepted)}
 """
 
-BANK_BBL_NORMALIZE_SQL = f"""
+
+BANK_KTB_NORMALIZE_SQL = bank_ktb_sql()
+
+def bank_bbl_sql(accepted: bool = True) -> str:
+    """Rows of the job that pass its filters: accepted ones, or with ``accepted=False`` the rejected."""
+    return f"""
 WITH {_statement_sql('bbl_stm_', 5)},
 n AS (SELECT b.*, CASE WHEN {strip_sql(_cell_sql('Description', t='nx.'))} = 'CASH SERVICE FEE'
                        THEN {amount_sql(_cell_sql('Debit', t='nx.'))} END AS next_fee
@@ -405,9 +412,12 @@ SELECT file_name, row_no, 'BBLDEPOSIT' AS rccservice, strftime({date_sql(_cell_s
   coalesce(CAST(try_strptime(substr(regexp_extract(file_name, '_([0-9]{{14}})[._]', 1), 1, 8), '%Y%m%d') AS DATE),
            DATE '{DEFAULT_RUN_DATE}') AS batch_date
 FROM n
-WHERE {strip_sql(_cell_sql('Description'))} = 'MISCELLANEOUS PAYMENT' AND {date_sql(_cell_sql('Value Date'))} IS NOT NULL
+WHERE {strip_sql(_cell_sql('Description'))} = 'MISCELLANEOUS PAYMENT' AND {kept_sql(f"{date_sql(_cell_sql('Value Date'))} IS NOT NULL", accepted)}
 """
 
+
+BANK_BBL_NORMALIZE_SQL = bank_bbl_sql()
+
 MONTH_FIRST_FORMATS_SQL = ("['%Y-%m-%d %H:%M:%S.%f', '%Y-%m-%d %H:%M:%S', '%Y-%m-%d %H:%M', '%Y-%m-%d', '%Y/%m/%d', "
                     "'%m/%d/%Y %H:%M:%S', '%m/%d/%Y %H:%M', '%m/%d/%Y', '%d/%m/%Y %H:%M:%S', '%d/%m/%Y %H:%M', "
                     "'%d/%m/%Y', '%d %b %Y', '%Y%m%d', '%Y%m%d%H%M']")
@@ -451,7 +461,9 @@ SELECT rccservice, sum(n) AS records, count(*) FILTER (WHERE rccpkey IS NOT NULL
 FROM k GROUP BY rccservice
 """
 
-BANK_BAY_NORMALIZE_SQL = f"""
+def bank_bay_sql(accepted: bool = True) -> str:
+    """Rows of the job that pass its filters: accepted ones, or with ``accepted=False`` the rejected."""
+    return f"""
 WITH {_statement_sql('bay_stm_', 0)},
 r AS (SELECT file_name, row_no, {strip_sql(_cell_sql('TXNCODE'))} AS code, {_cell_sql('TXN_REF')} AS ref,
         {_cell_sql('BANKREFNO')} AS bank_ref, {_cell_sql('POSTINGDATE')} AS posting, {_cell_sql('TIME')} AS tm,
@@ -463,5 +475,8 @@ SELECT t.file_name, t.row_no, f.row_no AS fee_row_no, f.debit AS DEBIT_fee, 'BAY
            DATE '{DEFAULT_RUN_DATE}') AS batch_date
 FROM r AS t LEFT JOIN r AS f ON f.code = 'CM' AND f.file_name = t.file_name
   AND f.ref IS NOT DISTINCT FROM t.ref AND f.bank_ref IS NOT DISTINCT FROM t.bank_ref
-WHERE t.code = 'TW' AND {date_sql('t.posting')} IS NOT NULL
+WHERE t.code = 'TW' AND {kept_sql(f"{date_sql('t.posting')} IS NOT NULL", accepted)}
 """
+
+
+BANK_BAY_NORMALIZE_SQL = bank_bay_sql()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from settlekit.functions.amounts import clean_amount
 from settlekit.functions.dates import parse_mixed_date
 from settlekit.functions.filenames import batch_date, bill_cycle, bill_cycle_no
-from settlekit.functions.sql_text import amount_sql, date_sql
+from settlekit.functions.sql_text import amount_sql, date_sql, kept_sql
 from settlekit.functions.text import join_key, quote
 from settlekit.operators.classify import COURIER_ALIASES, RECONCILED_COURIERS, recode_aliases
 from settlekit.operators.grid import (
@@ -174,7 +174,9 @@ SELECT f.file_name, {_bill_cycle_sql()} AS bill_cycle,
 FROM f LEFT JOIN t USING (file_name)
 """
 
-COD_POSTAL_NORMALIZE_SQL = f"""
+def cod_postal_sql(accepted: bool = True) -> str:
+    """Rows of the job that pass its filters: accepted ones, or with ``accepted=False`` the rejected."""
+    return f"""
 WITH g AS (SELECT * FROM sheet_cells WHERE starts_with(file_name, 'thaipost_cod_') AND sheet_index = 0),
 last AS (SELECT file_name, max(row_no) AS last_row FROM g GROUP BY ALL),
 f AS (SELECT g.* FROM g JOIN last USING (file_name) WHERE g.row_no >= 2 AND g.row_no <= last.last_row - 4),
@@ -187,5 +189,8 @@ b AS (SELECT f.file_name, f.row_no, f.cells[list_position(h.header, 'หมา
 SELECT b.file_name, row_no, ems_no, amount, txn_date, 'POSTSABUY' AS rccservice, coalesce(ems_no, 'nan') AS rccpkey,
   {amount_sql('amount')} AS rccamount, {date_sql('txn_date')} AS source_date, c.bill_cycle, c.bill_cycle_no
 FROM b LEFT JOIN ({EXTRACT_BILL_CYCLE_SQL}) AS c USING (file_name)
-WHERE {date_sql('txn_date')} IS NOT NULL
+WHERE {kept_sql(f"{date_sql('txn_date')} IS NOT NULL", accepted)}
 """
+
+
+COD_POSTAL_NORMALIZE_SQL = cod_postal_sql()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from settlekit.functions.amounts import clean_amount, zero_amount
 from settlekit.functions.dates import parse_mixed_date
 from settlekit.functions.filenames import batch_date, source_type_name
-from settlekit.functions.sql_text import amount_sql, date_sql, strip_sql
+from settlekit.functions.sql_text import amount_sql, date_sql, strip_sql, kept_sql
 from settlekit.functions.text import quote, strip
 from settlekit.operators.classify import FLASH_PRODUCTS, first_word_label, membership_label
 from settlekit.operators.grid import (
@@ -190,7 +190,9 @@ FROM l WHERE {date_sql('trns_date')} IS NOT NULL
 
 # Reference SQL (DuckDB) stating what the courier invoice job returns (run date 2025-05-01):
 # first sheets of 'Invoice_' workbooks, positional cells of rows from 13 on, account in C8.
-INVOICE_KERRY_NORMALIZE_SQL = f"""
+def invoice_kerry_sql(accepted: bool = True) -> str:
+    """Rows of the job that pass its filters: accepted ones, or with ``accepted=False`` the rejected."""
+    return f"""
 WITH g AS (SELECT DISTINCT * FROM sheet_cells WHERE starts_with(file_name, '{INVOICE_PREFIX}') AND sheet_index = 0),
 w AS (SELECT file_name, max(len(cells)) AS width FROM g WHERE row_no >= {INVOICE_FIRST_ROW} GROUP BY ALL),
 a AS (SELECT file_name, cells[{INVOICE_ACCOUNT_CELL[1] + 1}] AS kex_account FROM g WHERE row_no = {INVOICE_ACCOUNT_CELL[0]}),
@@ -212,6 +214,8 @@ SELECT file_name, CAST(row_no AS BIGINT) AS row_no, consignment, charge_type, ch
   CAST(0 AS DECIMAL(18,2)) AS rccfee,
   CASE WHEN pickup_date IS NULL THEN batch_date ELSE {date_sql('pickup_date')} END AS source_date, batch_date
 FROM d
-WHERE width = {len(INVOICE_COLUMNS)}
-  AND (CASE WHEN pickup_date IS NULL THEN batch_date ELSE {date_sql('pickup_date')} END) IS NOT NULL
+WHERE {kept_sql(f"width = {len(INVOICE_COLUMNS)} AND (CASE WHEN pickup_date IS NULL THEN batch_date ELSE {date_sql('pickup_date')} END) IS NOT NULL", accepted)}
 """
+
+
+INVOICE_KERRY_NORMALIZE_SQL = invoice_kerry_sql()

@@ -339,3 +339,33 @@ QUARANTINE_REJECTS_SQL = " UNION ALL ".join([
         f"OR ({strip_sql('transaction_code')} = 'XW' AND contains(lower(description), 'deposit'))",
         "FALSE"),
 ])
+
+
+# Rejected rows of the workbook sources, by source name.
+_WORKBOOK_REJECTS_SQL = {
+    "thaipost_cod": cod.cod_postal_sql(accepted=False),
+    "kerry_invoice": parcel.invoice_kerry_sql(accepted=False),
+    "ktb_statement": bank.bank_ktb_sql(accepted=False),
+    "bay_statement": bank.bank_bay_sql(accepted=False),
+    "bbl_statement": bank.bank_bbl_sql(accepted=False),
+}
+_SERVICE_RUN_SQL = {"merchant_epay": epay.EPAY_SERVICE_RUN_SQL, "cod": COD_SERVICE_RUN_SQL,
+                    "parcel": PARCEL_SERVICE_RUN_SQL, "agent_banking": BANK_SERVICE_RUN_SQL}
+
+
+def _source_counts_sql(service: str, source: Source) -> str:
+    prefix = STATEMENT_PREFIX.get(source.name)
+    scope = f" WHERE starts_with(file_name, '{prefix}')" if prefix else ""
+    if source.name in _WORKBOOK_REJECTS_SQL:
+        rejected = f"(SELECT count(*) FROM ({_WORKBOOK_REJECTS_SQL[source.name]}))"
+    else:
+        rejected = f"(SELECT count(*) FROM ({QUARANTINE_REJECTS_SQL}) WHERE source_table = '{source.table}')"
+    return f"""
+SELECT '{service}' AS service, '{source.name}' AS source,
+  (SELECT count(DISTINCT file_name) FROM {source.table}{scope}) AS files,
+  (SELECT count(*) FROM ({_SERVICE_RUN_SQL[service]}) WHERE source = '{source.name}') AS written,
+  {rejected} AS rejected"""
+
+
+RUN_ALL_SERVICES_SQL = " UNION ALL ".join(
+    _source_counts_sql(service, source) for service, sources in SERVICES.items() for source in sources)
