@@ -165,3 +165,18 @@ def test_stream_restart_adds_nothing(spark, sf, tmp_dir):
     assert first <= got.count()
     assert got.count() == got.select("file_name", "line_no").distinct().count()
     assert rows(got, "file_name", "line_no", "rccpkey") == rows(want, "file_name", "line_no", "rccpkey")
+
+
+def test_multiline_records_match_python_csv(spark, tmp_dir):
+    import csv
+
+    # Made-up statement lines: a note with a line break, a doubled quote, a quoted separator,
+    # CRLF line ends and an empty field.
+    text = ('TITLE\r\nref,note,amount\r\n1,"first line\r\nsecond line",10.00\r\n2,plain,"1,234.50"\r\n'
+            '3,"say ""hi""",\r\n4,"a\n\nb",7\r\nTOTAL,4\r\n')
+    _write(tmp_dir, "stm_20250301.csv", text)
+    got = read_delimited(spark, tmp_dir, skip_header=1, skip_footer=1, multiline=True)
+    records = list(csv.reader(io.StringIO(text, newline="")))[2:-1]
+    want = [("stm_20250301.csv", i + 1, *[None if v == "" else v.replace("\r\n", "\n") for v in r])
+            for i, r in enumerate(records)]
+    assert rows(got, "file_name", "line_no", "ref", "note", "amount") == sorted(want, key=lambda t: t[1])
