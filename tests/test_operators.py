@@ -177,3 +177,32 @@ def test_late_lines_counts_each_line_once(spark):
     got = rows(late_lines(df, "gateway_payments", "payment_gw_when", "last_token"),
                "days_late", "lines", "files")
     assert got == [(-2, 1, 1), (0, 1, 1), (2, 2, 2), (3, 1, 1)]
+
+
+def test_filtered_once_per_row_column_is_not_copied_into_the_filter(spark):
+    from settlekit.functions.dates import parse_mixed_date
+    from settlekit.operators.filters import with_columns_once
+
+    df = spark.createDataFrame([("2025-03-01 10:00:00.000",), ("junk",), (None,)], "t string")
+    once = with_columns_once(df, {"d": parse_mixed_date("t")}).where(F.col("d").isNotNull())
+    plain = df.select("t", parse_mixed_date("t").alias("d")).where(F.col("d").isNotNull())
+    marker = "^([0-9]{4})[-/]([0-9]{1,2})"
+
+    def copies(frame):
+        return frame._jdf.queryExecution().optimizedPlan().toString().count(marker)
+
+    assert copies(once) < copies(plain)
+    assert rows(once, "t") == rows(plain, "t") == [("2025-03-01 10:00:00.000",)]
+
+
+def test_pruned_line_dedup_keeps_one_row_per_line(spark, data_root):
+    import os
+
+    from settlekit.sources.tables import distinct_lines, read_table
+
+    odd = os.path.join(data_root, "odd")
+    df = read_table(spark, odd, "gateway_payments")
+    pruned = distinct_lines(df, ["payment_terminal_id", "payment_amount"])
+    whole = distinct_lines(df)
+    assert pruned.count() == whole.count() == df.select("file_name", "line_no").distinct().count()
+    assert pruned.columns == ["file_name", "line_no", "payment_terminal_id", "payment_amount"]
