@@ -12,6 +12,8 @@ Rules, applied as one JVM-side expression (no Python per row):
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,7 +36,19 @@ def clean_amount(c: Column | str) -> Column:
 
     Keeping at most two characters after the first dot before the cast truncates instead of
     rounding; a second dot inside those two characters makes the cast fail, which gives 0.00.
+    The expression built for a column name is reused, as for the date reader.
     """
+    if isinstance(c, str):
+        return _clean_named(c)
+    return _clean(c)
+
+
+@functools.lru_cache(maxsize=512)
+def _clean_named(name: str) -> Column:
+    return _clean(col_of(name))
+
+
+def _clean(c: Column) -> Column:
     kept = F.regexp_extract(digits_and_dots(c), r"^[0-9]*(\..{0,2})?", 0)
     return F.coalesce(kept.try_cast(AMOUNT_TYPE), F.lit(0).cast(AMOUNT_TYPE))
 
