@@ -150,9 +150,7 @@ def read_by_rules(c: Column | str) -> Column:
         _rewrite(s, rf"^{d}\s+{mon}\s+([0-9]{{4}})", "$3-$2-$1", "yyyy-MMM-d"),
         _rewrite(s, r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})", "$3-$2-$1", "yyyy-M-d"),
         _rewrite(s, r"^([0-9]{1,2})[./]([0-9]{1,2})[./]([0-9]{2})(?![0-9])", "20$3-$2-$1", "yyyy-M-d"),
-        _rewrite(s, r"^([0-9]{1,2})[./]([0-9]{1,2})[./]([0-9])(?![0-9])", "200$3-$2-$1", "yyyy-M-d"),
         _rewrite(s, rf"^{d}{sep}{d}{sep}([0-9]{{2}})\s*[0-9]{{2}}:[0-9]{{2}}", "20$3-$2-$1", "yyyy-M-d"),
-        _rewrite(s, rf"^{d}{sep}{d}{sep}([0-9])\s*[0-9]{{2}}:[0-9]{{2}}", "200$3-$2-$1", "yyyy-M-d"),
     )
 
 

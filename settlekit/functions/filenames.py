@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from settlekit.functions.dates import parse_mixed_date, thai_month, BUDDHIST_OFFSET
+from settlekit.functions.dates import BUDDHIST_OFFSET, THAI_MONTHS_FULL, parse_mixed_date, thai_month
 from settlekit.functions.text import col_of, file_stem
 
 STRATEGIES = ("last8", "first8", "stamp14", "last_token", "short_token", "run_date")
@@ -73,6 +73,10 @@ def source_type_name(name: Column | str) -> Column:
     return F.when(file_stem(col_of(name)).contains("bulky"), F.lit("bulky")).otherwise(F.lit("express"))
 
 
+# Stands before the period in a remittance title: "between the dates".
+CYCLE_MARK = "ระหว่างวันที่"
+
+
 def bill_cycle_no(title: Column | str) -> Column:
     """Remittance number: the digits after ``ครั้งที่``."""
     no = F.regexp_extract(col_of(title), r"ครั้งที่\s*([0-9]+)", 1)
@@ -85,34 +89,25 @@ def bill_cycle(title: Column | str) -> Column:
     ``d Month - d Month yyyy`` gives ``dd/MM-dd/MM/yyyy``; failing that ``d - d Month yyyy``
     gives ``dd-dd/MM/yyyy``. Months must be full Thai month names.
     """
-    t = col_of(title)
-    two = r"ระหว่างวันที่\s*([0-9]+)\s+([^\s0-9-]+)\s*-\s*([0-9]+)\s+([^\s0-9-]+)\s+([0-9]{4})"
-    one = r"ระหว่างวันที่\s*([0-9]+)\s*-\s*([0-9]+)\s+([^\s0-9-]+)\s+([0-9]{4})"
-
-    def g(p, i):
-        return F.regexp_extract(t, p, i)
-
-    def dd(c):
-        return F.lpad(c.cast("int").cast("string"), 2, "0")
-
-    def mm(c):
-        return F.lpad(thai_month(c, abbreviations=False).cast("string"), 2, "0")
-
-    def year(c):
-        return (c.cast("int") - BUDDHIST_OFFSET).cast("string")
-
-    m1, m2 = thai_month(g(two, 2), abbreviations=False), thai_month(g(two, 4), abbreviations=False)
-    first = F.when(
-        t.rlike(two) & m1.isNotNull() & m2.isNotNull(),
-        F.concat(dd(g(two, 1)), F.lit("/"), mm(g(two, 2)), F.lit("-"), dd(g(two, 3)), F.lit("/"),
-                 mm(g(two, 4)), F.lit("/"), year(g(two, 5))),
-    )
-    m = thai_month(g(one, 3), abbreviations=False)
-    second = F.when(
-        t.rlike(one) & m.isNotNull(),
-        F.concat(dd(g(one, 1)), F.lit("-"), dd(g(one, 2)), F.lit("/"), mm(g(one, 3)), F.lit("/"), year(g(one, 4))),
-    )
-    return F.coalesce(first, second)
+    months = "(" + "|".join(THAI_MONTHS_FULL) + ")"
+    period = F.get(F.split(col_of(title), CYCLE_MARK), F.lit(1))
+    numbers = F.regexp_extract_all(period, F.lit("([0-9]+)"))
+    named = F.regexp_extract_all(period, F.lit(months))
+    # The period with its numbers written as 1 and its months as M shows which form it has.
+    form = F.regexp_replace(F.regexp_replace(F.regexp_replace(period, months, "M"), "[0-9]+", "1"), r"\s+", "")
+
+    def two_digits(number: Column) -> Column:
+        return F.lpad(number.cast("string"), 2, "0")
+
+    def day(i: int) -> Column:
+        return two_digits(F.get(numbers, F.lit(i)).cast("int"))
+
+    def month(i: int) -> Column:
+        return two_digits(thai_month(F.get(named, F.lit(i)), abbreviations=False))
+
+    year = (F.substring(F.get(numbers, F.lit(2)), 1, 4).cast("int") - BUDDHIST_OFFSET).cast("string")
+    return F.when(form.startswith("1M-1M1"), F.concat(day(0), F.lit("/"), month(0), F.lit("-"), day(1), F.lit("/"), month(1), F.lit("/"), year)).when(
+        form.startswith("1-1M1"), F.concat(day(0), F.lit("-"), day(1), F.lit("/"), month(0), F.lit("/"), year))
 
 
 def clean_variant(c: Column | str) -> Column:

@@ -22,7 +22,7 @@ from settlekit.operators.filters import ColumnRule, apply_rule_chain
 from settlekit.operators.grid import (
     SHEET_KEY, body_with_header, choose_sheet, distinct_grid, files_starting, header_row_cells, named, right_of,
 )
-from settlekit.plans.canonical import DEFAULT_RUN_DATE, accepted, all_null, mark
+from settlekit.plans.canonical import DEFAULT_RUN_DATE, KEY_MISSING, accepted, all_null, mark
 from settlekit.sources.tables import distinct_lines, read_table
 
 RECORD = ["rccservice", "rccpkey", "rccamount", "rccfee", "source_date", "batch_date"]
@@ -102,7 +102,11 @@ def annotate_scb_statement(lines: DataFrame, pos_account: int = 5556667778,
         "rccservice": svc, "rccamount": clean_amount("debit_amount"),
         "rccfee": fee, "batch_date": batch_date("file_name", "stamp14", run_date),
     })
-    return mark(d, c("txn_date"), parse_mixed_date("txn_date")).withColumn("rccpkey", day_key("source_date"))
+    # The match key is the business day, so a date that cannot be read leaves the key missing too.
+    marked = mark(d, c("txn_date"), parse_mixed_date("txn_date"))
+    undated = F.when(c("source_date").isNull(), F.lit(KEY_MISSING))
+    return marked.withColumns({
+        "_reasons": F.array_sort(F.array_compact(F.array_append("_reasons", undated))), "rccpkey": day_key("source_date")})
 
 
 def normalize_scb_statement(lines: DataFrame, pos_account: int = 5556667778,

@@ -140,29 +140,23 @@ FROM l WHERE rccservice IN ('POSTSABUY', 'FLASH', 'KEX') AND {date_sql('sale_dat
 
 def _bill_cycle_sql() -> str:
     from settlekit.functions.dates import THAI_MONTHS_FULL
+    from settlekit.functions.filenames import CYCLE_MARK
 
     months = "[" + ", ".join(f"'{m}'" for m in THAI_MONTHS_FULL) + "]"
-    two = "ระหว่างวันที่\\s*([0-9]+)\\s+([^\\s0-9-]+)\\s*-\\s*([0-9]+)\\s+([^\\s0-9-]+)\\s+([0-9]{4})"
-    one = "ระหว่างวันที่\\s*([0-9]+)\\s*-\\s*([0-9]+)\\s+([^\\s0-9-]+)\\s+([0-9]{4})"
+    period = f"split_part(title, '{CYCLE_MARK}', 2)"
+    any_month = "|".join(THAI_MONTHS_FULL)
+    form = f"regexp_replace(regexp_replace(regexp_replace({period}, '{any_month}', 'M', 'g'), '[0-9]+', '1', 'g'), '\\s+', '', 'g')"
 
-    def g(p, i):
-        return f"regexp_extract(title, '{p}', {i})"
+    def day(i: int) -> str:
+        return f"lpad(CAST(CAST(regexp_extract_all({period}, '[0-9]+')[{i}] AS INTEGER) AS VARCHAR), 2, '0')"
 
-    def dd(e):
-        return f"lpad(CAST(CAST({e} AS INTEGER) AS VARCHAR), 2, '0')"
+    def month(i: int) -> str:
+        return f"lpad(CAST(list_position({months}, regexp_extract_all({period}, '{any_month}')[{i}]) AS VARCHAR), 2, '0')"
 
-    def mm(e):
-        return f"lpad(CAST(list_position({months}, {e}) AS VARCHAR), 2, '0')"
-
-    def yr(e):
-        return f"CAST(CAST({e} AS INTEGER) - 543 AS VARCHAR)"
-
-    m1, m2, m = (f"list_position({months}, {g(two, 2)})", f"list_position({months}, {g(two, 4)})",
-                 f"list_position({months}, {g(one, 3)})")
-    return (f"CASE WHEN {m1} IS NOT NULL AND {m2} IS NOT NULL THEN {dd(g(two, 1))} || '/' || {mm(g(two, 2))} || '-' || "
-            f"{dd(g(two, 3))} || '/' || {mm(g(two, 4))} || '/' || {yr(g(two, 5))} "
-            f"WHEN {m} IS NOT NULL THEN {dd(g(one, 1))} || '-' || {dd(g(one, 2))} || '/' || {mm(g(one, 3))} || '/' || "
-            f"{yr(g(one, 4))} END")
+    year = f"CAST(CAST(regexp_extract_all({period}, '[0-9]+')[3][1:4] AS INTEGER) - 543 AS VARCHAR)"
+    return (f"CASE WHEN starts_with({form}, '1M-1M1') "
+            f"THEN {day(1)} || '/' || {month(1)} || '-' || {day(2)} || '/' || {month(2)} || '/' || {year} "
+            f"WHEN starts_with({form}, '1-1M1') THEN {day(1)} || '-' || {day(2)} || '/' || {month(1)} || '/' || {year} END")
 
 
 EXTRACT_BILL_CYCLE_SQL = f"""

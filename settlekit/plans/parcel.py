@@ -104,7 +104,7 @@ def normalize_flash_parcel_report(body: DataFrame, period_lines: DataFrame, run_
     c = F.col
     period = period_lines.select(
         "file_name",
-        F.when(c("line").startswith("Period:"), strip(F.substring(c("line"), 8, 1 << 20))).alias("period"),
+        F.when(c("line").startswith("Period:"), strip(F.regexp_replace("line", "^Period:", ""))).alias("period"),
     )
     d = body.select(
         "file_name",

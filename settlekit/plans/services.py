@@ -337,7 +337,7 @@ QUARANTINE_REJECTS_SQL = " UNION ALL ".join([
         f"SELECT * FROM (SELECT DISTINCT * FROM scb_statement_lines) "
         f"WHERE {strip_sql('transaction_code')} = 'CW' "
         f"OR ({strip_sql('transaction_code')} = 'XW' AND contains(lower(description), 'deposit'))",
-        "FALSE"),
+        f"{date_sql('txn_date')} IS NULL"),
 ])
 
 

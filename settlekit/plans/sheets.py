@@ -50,12 +50,12 @@ def non_blank_rows(grid: DataFrame) -> DataFrame:
 
 
 def numbered_rows(grid: DataFrame, prefixes: tuple[str, ...] = ("thaipost_cod_", "Invoice_")) -> DataFrame:
-    """Rows whose first cell is a decimal number, with that number as ``seq``."""
+    """Rows whose first cell is a decimal number, with that number as ``seq`` (null if over 28 digits)."""
     pick = F.lit(False)
     for p in prefixes:
         pick = pick | F.col("file_name").startswith(p)
     g = grid.where(pick & numeric_text(cell(0)))
-    return g.select("file_name", "row_no", strip(cell(0)).cast("decimal(38,10)").alias("seq"))
+    return g.select("file_name", "row_no", strip(cell(0)).try_cast("decimal(38,10)").alias("seq"))
 
 
 def files_with_data(grid: DataFrame, sentinel: str = "NO DATA IN REPORT", header_row: int = 0) -> DataFrame:

@@ -3,8 +3,8 @@
 Each archive is read as ``binaryFile`` and opened with the standard library inside
 ``mapInPandas``; encrypted (ZipCrypto) archives take a password. Members with a data
 extension (``.csv``, ``.txt``, ``.xlsx``, ``.xls``, any case) become rows with their bytes; a
-corrupt, empty or wrong-password archive becomes one row with an ``error`` instead of failing
-the job. Members are named by their own base name, which carries the file date.
+corrupt, empty or wrong-password archive becomes one row with an ``error``, as does a single
+damaged member, instead of failing the job. Members are named by their own base name, which carries the file date.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import io
 import posixpath
 import zipfile
+import zlib
 from typing import Iterator
 
 import pandas as pd
@@ -40,8 +41,9 @@ def expand_archive(name: str, data: bytes, password: str | None = None,
             except RuntimeError as exc:
                 msg = "wrong or missing password" if "password" in str(exc).lower() else str(exc)
                 return [(name, None, None, None, msg)]
-            except (zipfile.BadZipFile, OSError) as exc:
-                return [(name, None, None, None, f"corrupt member: {exc}")]
+            except (zipfile.BadZipFile, OSError, EOFError, zlib.error) as exc:
+                out.append((name, posixpath.basename(info.filename), None, None, f"corrupt member: {exc}"))
+                continue
             out.append((name, posixpath.basename(info.filename), len(content), content, None))
         return out
 
@@ -63,9 +65,8 @@ def expand_archives(files: DataFrame, password: str | None = None) -> DataFrame:
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
             for name, content in zip(batch["archive"], batch["content"]):
-                rows += expand_archive(name, bytes(content), password)
-            yield pd.DataFrame(rows, columns=["archive", "member", "size", "content", "error"])
+                rows = expand_archive(name, bytes(content), password)
+                yield pd.DataFrame(rows, columns=["archive", "member", "size", "content", "error"])
 
     return files.select("archive", "content").mapInPandas(run, MEMBER_SCHEMA)

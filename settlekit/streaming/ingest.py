@@ -53,8 +53,7 @@ def make_batch_writer(spark: SparkSession, raw_rows: DataFrame, normalize: Calla
         # from the measured size of the new names whether to broadcast them.
         rows = normalize(raw_rows.join(new.select("file_name"), "file_name", "left_semi"))
         out = rows.join(new, "file_name").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        out.write.mode("overwrite").partitionBy("batch_id").parquet(output_dir)
+        out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(output_dir)
 
     return write_batch
 

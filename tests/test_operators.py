@@ -12,7 +12,7 @@ from settlekit.operators.ordering import sequence_within
 from settlekit.plans import bank, services
 from settlekit.plans.reports import fee_variance, match_by_key, key_multiplicity
 
-from conftest import rows
+from result_rows import rows
 
 STATEMENT = "file_name string, line_no bigint, account_number string, txn_date string, transaction_code string, " \
             "description string, debit_amount string"

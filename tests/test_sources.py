@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from settlekit.plans import epay
 from settlekit.sinks.csv import read_named_csv, write_named_csv
-from settlekit.sources.archives import read_zip_members
+from settlekit.sources.archives import expand_archive, read_zip_members
 from settlekit.sources.delimited import infer_types, read_delimited, read_preamble_line, resolve_delimiter
 from settlekit.sources.workbook import read_workbooks
 from settlekit.streaming.ingest import ingested, start_ingest
 
-from conftest import rows
+from result_rows import rows
 
 
 def _write(folder, name, text, charset="utf-8"):
@@ -180,3 +180,36 @@ def test_multiline_records_match_python_csv(spark, tmp_dir):
     want = [("stm_20250301.csv", i + 1, *[None if v == "" else v.replace("\r\n", "\n") for v in r])
             for i, r in enumerate(records)]
     assert rows(got, "file_name", "line_no", "ref", "note", "amount") == sorted(want, key=lambda t: t[1])
+
+
+def _file(folder, name, content: bytes):
+    folder.mkdir(parents=True, exist_ok=True)
+    (folder / name).write_bytes(content)
+
+
+def test_thai_charset_marks_and_equal_names(spark, tmp_path):
+    _file(tmp_path / "thai", "a.txt", "1|ฝากเงิน\n\n2|บัญชี\n".encode("tis-620"))
+    thai = read_delimited(spark, str(tmp_path / "thai"), sep="pipe", header=False, names=["n", "t"], charset="TIS-620")
+    assert rows(thai, "line_no", "t") == [(1, "ฝากเงิน"), (2, None), (3, "บัญชี")]
+    _file(tmp_path / "one", "x.csv", b"\xef\xbb\xbfk,v\n1,a\n2,b\n")
+    _file(tmp_path / "two", "x.csv", b"k,v\n3,c\n4,d\n")
+    both = read_delimited(spark, [str(tmp_path / "one"), str(tmp_path / "two")])
+    assert rows(both, "k", "v") == [("1", "a"), ("2", "b"), ("3", "c"), ("4", "d")]
+
+
+def test_inferred_types_keep_every_digit(spark):
+    texts = spark.createDataFrame([("010000000000000001001", "1", "1.5", "nan"), (None, "2", "2", "1d")], "id string, n string, x string, t string")
+    typed = infer_types(texts, ["id", "n", "x", "t"])
+    assert [t for _, t in typed.dtypes] == ["string", "bigint", "double", "string"]
+    assert rows(typed, "id") == [(None,), ("010000000000000001001",)]
+
+
+def test_a_damaged_member_leaves_the_others(tmp_path):
+    raw = io.BytesIO()
+    with zipfile.ZipFile(raw, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("bad.csv", "a,b\n" * 500)
+        z.writestr("good.csv", "c\n1\n")
+    data = bytearray(raw.getvalue())
+    data[40:48] = b"\xff" * 8  # damaged on purpose: inside the first member's compressed bytes
+    found = {member: error for _, member, _, _, error in expand_archive("x.zip", bytes(data))}
+    assert found["good.csv"] is None and found["bad.csv"].startswith("corrupt member")
