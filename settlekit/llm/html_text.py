@@ -41,8 +41,11 @@ HINTS = {
         "banner ad ads advert adverts advertisement sponsor sponsored promo cookie cookies consent notice alert newsletter subscribe "
         "subscription share sharing social related recommended comment comments reply replies respond disqus pagination "
         "pager popup modal overlay login signup search widget copyright complementary contentinfo"),
-    "content": "article main p h1 h2 h3 h4 h5 h6 blockquote pre figcaption post entry story content text",
+    "content": "article main post entry story content text",
+    "mixed": "root html body page wrapper container",
 }
+# Paragraphs, lists and long texts stand in articles and in comments alike, so they only tip the scales.
+GENERAL_WEIGHT = 0.02
 
 
 class Page(NamedTuple):
@@ -132,7 +135,7 @@ def true_states(page: Page, article: str) -> list[int]:
 
 class PageModel(NamedTuple):
     names: dict[str, int]
-    scores: np.ndarray  # log-likelihood of every name (rows; the last is for unknown ones) in every state
+    scores: np.ndarray  # how much every name (rows; the last is for unknown ones) speaks for each state
     links: np.ndarray  # log-probability of a state (columns) below a parent's state (rows)
 
 
@@ -161,16 +164,17 @@ def learn(labelled: DataFrame) -> PageModel:
     total: dict[str, np.ndarray] = {}
     for name, state, n in seen:
         total.setdefault(name, np.zeros(3))[state] += n
-    links = np.array([total.pop(f"below {s}", np.zeros(3)) for s in STATES]) + [[50, 1, 0.1], [5, 50, 5], [5, 5, 5]]
+    links = np.array([total.pop(f"below {s}", np.zeros(3)) for s in STATES]) + [[500, 1, 1], [5, 50, 5], [5, 5, 5]]
     for state, words in HINTS.items():
         for word in words.split():
             for name in (word, f"<{word}>"):
                 total.setdefault(name, np.zeros(3))[STATES.index(state)] += HINT_WEIGHT
-    table = np.array([*total.values(), np.zeros(3)]) + 0.5
-    # How much a name speaks for each state, whatever the states' own frequencies.
-    scores = np.log(table / table.sum(0))
+    table = np.array([*total.values(), np.zeros(3)])
+    scores = np.log(table + 0.002 * table.sum(1, keepdims=True) + 0.5)
     scores -= scores.mean(1, keepdims=True)
-    scores[-1] = 0
+    telling = {f"<{word}>" for words in HINTS.values() for word in words.split()}
+    general = [name[0] == "<" and name not in telling or name.startswith("size ") for name in total]
+    scores[:-1][general] *= GENERAL_WEIGHT
     return PageModel({name: i for i, name in enumerate(total)}, scores, np.log(links / links.sum(1, keepdims=True)))
 
 

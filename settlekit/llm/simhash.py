@@ -95,7 +95,7 @@ def close_pairs(cells: np.ndarray, parts: np.ndarray, cross: np.ndarray, prints:
         differing = prints[meets] ^ prints[meets + gap]
         shared = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(1)
         meets, differing = meets[shared >= 8 - max_bits], differing[shared >= 8 - max_bits]
-        meets = meets[np.bitwise_count(differing) <= max_bits]
+        meets = meets[np.bitwise_count(differing.view(np.uint64)) <= max_bits]  # of signed numbers it would drop the sign
         left.append(meets)
         right.append(meets + gap)
     return np.concatenate(left), np.concatenate(right)
