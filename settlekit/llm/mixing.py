@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 from operator import add
-from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -13,7 +12,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from settlekit.llm.storage import settled
+from settlekit.llm.storage import settled, written
 from settlekit.sources.tables import read_table
 
 DOMAINS = ("good", "poor", "toxic")
@@ -21,13 +20,6 @@ DOMAINS = ("good", "poor", "toxic")
 TARGETS = (0.86, 0.10, 0.04)
 
 
-class Mix(NamedTuple):
-    """A fitted mixture: the classifier, and the steps that lead from rate 1 to a document's rate."""
-
-    classifier: PipelineModel | None
-    steps: list[list[float]]
-
-
 def label_domain() -> Column:
     """Domain number of a labelled document; null if a label that decides is missing."""
     return F.when(F.col("toxic") == 1, 2.0).when(F.col("quality") == 0, 1.0).when((F.col("toxic") == 0) & (F.col("quality") == 1), 0.0)
@@ -54,8 +46,9 @@ def train_classifier(docs: DataFrame, labels: DataFrame, rows: int = 5000) -> Pi
 
 
 def with_posteriors(docs: DataFrame, classifier: PipelineModel | None) -> DataFrame:
-    """Add _tokens (words of the text) and _domains (probability of each domain)."""
-    texts = docs.withColumn("_text", F.coalesce("text", F.lit("")))
+    """Add _tokens (words of the text), _domains (probability of each domain) and _chance (0 to 1, by a hash of doc_id and text)."""
+    texts = docs.withColumns({
+        "_text": F.coalesce("text", F.lit("")), "_chance": F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / (1 << 20)})
     if classifier is None:
         return texts.withColumns({"_tokens": F.size(F.split("_text", r"\s")), "_domains": F.array(
             F.lit(1.0), *[F.lit(0.0)] * (len(DOMAINS) - 1))}).drop("_text")
@@ -105,37 +98,33 @@ def fit_steps(posteriors: DataFrame, targets: tuple[float, ...] = TARGETS, surpl
     return steps
 
 
-def fit_mix(docs: DataFrame, labels: DataFrame, targets: tuple[float, ...] = TARGETS) -> Mix:
-    """Learn the domains from ``labels`` (doc_id, quality, toxic) and fit the rates of ``docs`` (doc_id, text)."""
-    classifier = train_classifier(docs, labels)
-    posteriors = settled(with_posteriors(docs.select("text"), classifier).select("_tokens", "_domains"))
-    return Mix(classifier, fit_steps(posteriors, targets))
-
-
-def with_copies(docs: DataFrame, mix: Mix) -> DataFrame:
-    """Add _tokens, _domains, _rate and _copies: the rate rounded up or down by a hash of doc_id and text.
+def rated(posteriors: DataFrame, targets: tuple[float, ...] = TARGETS) -> DataFrame:
+    """Add _rate and _copies to the result of ``with_posteriors``.
 
-    Null texts count as empty. Repeated rows get equal rates and copies.
+    The rows are written once, so no text is classified again; each fitting round reads back only
+    their _tokens and _domains. _copies is the rate rounded up or down by _chance.
     """
-    chance = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 20)) / (1 << 20)
-    rated = with_posteriors(docs, mix.classifier).withColumn("_rate", rate(mix.steps))
-    return rated.withColumn("_copies", F.floor(F.col("_rate") + chance).cast("int"))
+    known = written(posteriors, "domains")
+    with_rate = known.withColumn("_rate", rate(fit_steps(known.select("_tokens", "_domains"), targets)))
+    return with_rate.withColumn("_copies", F.floor(F.col("_rate") + F.col("_chance")).cast("int"))
 
 
 def mixed(docs: DataFrame, labels: DataFrame, targets: tuple[float, ...] = TARGETS) -> DataFrame:
     """``docs`` with each row repeated, or left out, so that the domains' tokens meet the targets.
 
-    Columns are those of ``docs``; names that begin with an underscore are reserved.
+    The domains are learned from ``labels`` (doc_id, quality, toxic). Columns are those of ``docs``, whatever
+    their names; null texts count as empty. Repeated rows get equal rates and copies.
     """
-    copies = with_copies(docs, fit_mix(docs, labels, targets))
-    return copies.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies")))).where("_copy > 0").select(*docs.columns)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("_row"))
+    copies = rated(with_posteriors(rows, train_classifier(docs, labels)).drop("doc_id", "text"), targets)
+    return copies.withColumn("_copy", F.explode(F.sequence(F.lit(0), F.col("_copies")))).where("_copy > 0").select("_row.*")
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Domain probabilities, rate and number of copies of every document in the target mixture."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    rated = with_copies(docs, fit_mix(docs, read_table(spark, data_dir, "labels")))
-    return rated.select(
+    classifier = train_classifier(docs, read_table(spark, data_dir, "labels"))
+    return rated(with_posteriors(docs, classifier).drop("text")).select(
         "doc_id", F.col("_tokens").cast("long").alias("tokens"),
         *(F.get("_domains", F.lit(k)).alias(d) for k, d in enumerate(DOMAINS)),
         F.col("_rate").alias("rate"), F.col("_copies").alias("copies"))

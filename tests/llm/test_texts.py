@@ -161,3 +161,13 @@ def test_mixing_handles_odd_rows(spark):
     docs = spark.createDataFrame([(1, "fine words", "x"), (None, None, None), (2, "", "y"), (1, "fine words", "x")], "doc_id long, text string, source string")
     labels = spark.createDataFrame([(1, 1, 0), (2, None, None)], "doc_id long, quality int, toxic int")
     assert mixing.mixed(docs, labels).columns == docs.columns and mixing.mixed(docs.limit(0), labels.limit(0)).count() == 0
+
+
+def test_mixing_learns_domains_and_keeps_clashing_columns(spark):
+    texts = ["clear helpful prose", "spam spam click", "vile insult"]
+    docs = spark.createDataFrame([(i, f"{texts[i % 3]} {i}", "a", "b") for i in range(90)], "doc_id long, text string, _words string, _rate string")
+    labels = spark.createDataFrame([(i, int(i % 3 == 0), int(i % 3 == 2)) for i in range(90)], "doc_id long, quality int, toxic int")
+    rows = mixing.mixed(docs, labels).collect()
+    kept = np.bincount([r.doc_id % 3 for r in rows], minlength=3) / len(rows)
+    assert {(r._words, r._rate) for r in rows} == {("a", "b")} and {r.doc_id for r in rows if r.doc_id % 3 == 0} == set(range(0, 90, 3))
+    assert kept[0] > 0.75 and kept[2] < 0.15
