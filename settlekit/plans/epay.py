@@ -21,7 +21,6 @@ from settlekit.operators.grid import SHEET_KEY, cell, distinct_grid, header_foun
 from settlekit.plans.canonical import accepted, all_null, mark
 from settlekit.sources.tables import distinct_lines, read_table
 
-ORIGIN_MISSING = "origin_missing"
 REFERENCE_MISSING = "reference_missing"
 
 GATEWAY_COLUMNS = [
@@ -54,7 +53,7 @@ def annotate_gateway_payments(payments: DataFrame, rules: GatewayRules = Gateway
     missing = _chain([(cond, all_null(*parts)) for cond, parts in branches], all_null(*default))
     d = d.withColumns({"rccpkey": key, "rccamount": clean_amount("payment_amount")})
     return mark(d, c("payment_gw_when"), parse_mixed_date("payment_gw_when"), missing,
-                extra={ORIGIN_MISSING: c("payment_origin").isNull()})
+                extra={REFERENCE_MISSING: c("payment_origin").isNull()})
 
 
 def normalize_gateway_payments(payments: DataFrame, rules: GatewayRules = GatewayRules()) -> DataFrame:

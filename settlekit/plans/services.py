@@ -200,7 +200,7 @@ QUARANTINED = [
     ("agent_orders", "bank_agent_txn"),
     ("scb_statement_lines", "scb_statement"),
 ]
-REPORTED_REASONS = (DATE_UNREADABLE, KEY_MISSING)
+REPORTED_REASONS = (DATE_UNREADABLE, KEY_MISSING, epay.REFERENCE_MISSING)
 
 
 def quarantine_rejects(spark: SparkSession, data_dir: str, run_date: str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -278,16 +278,18 @@ ALL_RECORDS_SQL = " UNION ALL ".join(
     for sql in (epay.EPAY_SERVICE_RUN_SQL, COD_SERVICE_RUN_SQL, PARCEL_SERVICE_RUN_SQL, BANK_SERVICE_RUN_SQL))
 
 
-def _reject_sql(table: str, date_col: str, rows: str, key_missing: str, extra_reject: str = "FALSE") -> str:
+def _reject_sql(table: str, date_col: str, rows: str, key_missing: str, extra_reject: str = "FALSE",
+                reference_missing: str = "FALSE") -> str:
     """Rejected lines of one feed: ``rows`` is the SQL of the lines that pass its filters."""
     bad_date = f"({date_col} IS NULL OR {date_sql(date_col)} IS NULL)"
     return f"""
 SELECT '{table}' AS source_table, file_name, CAST(line_no AS BIGINT) AS line_no,
   list_sort(list_filter([CASE WHEN {bad_date} THEN '{DATE_UNREADABLE}' END,
-                         CASE WHEN coalesce({key_missing}, FALSE) THEN '{KEY_MISSING}' END], lambda x: x IS NOT NULL)) AS reasons,
+                         CASE WHEN coalesce({key_missing}, FALSE) THEN '{KEY_MISSING}' END,
+                         CASE WHEN {reference_missing} THEN '{epay.REFERENCE_MISSING}' END], lambda x: x IS NOT NULL)) AS reasons,
   {date_col} AS raw
 FROM ({rows}) AS r
-WHERE {bad_date} OR coalesce({extra_reject}, FALSE)"""
+WHERE {bad_date} OR coalesce({extra_reject}, FALSE) OR {reference_missing}"""
 
 
 QUARANTINE_REJECTS_SQL = " UNION ALL ".join([
@@ -302,7 +304,7 @@ QUARANTINE_REJECTS_SQL = " UNION ALL ".join([
                   THEN payment_ref IS NULL AND payment_gw_ref IS NULL
                 WHEN rccservice = 'pos' THEN payment_ref1 IS NULL
                 ELSE payment_ref1 IS NULL AND payment_ref2 IS NULL END""",
-        "payment_origin IS NULL"),
+        reference_missing="payment_origin IS NULL"),
     _reject_sql(
         "wallet_settlements", "settlement_time",
         f"SELECT *, {epay.WALLET_LABEL_SQL} AS rccservice FROM (SELECT DISTINCT * FROM wallet_settlements) "
@@ -315,7 +317,7 @@ QUARANTINE_REJECTS_SQL = " UNION ALL ".join([
         f"FROM (SELECT DISTINCT * FROM qr_settlements) "
         f"WHERE {epay.prefix_case_sql('ref2', epay.RULE_SET_C)} <> 'unknown'",
         "CASE WHEN rccservice = 'pos' THEN ref1 IS NULL ELSE ref1 IS NULL AND ref2 IS NULL END",
-        "ref2 IS NULL"),
+        reference_missing="ref2 IS NULL"),
     _reject_sql(
         "cod_orders", "sale_date",
         f"SELECT * FROM (SELECT DISTINCT * FROM cod_orders) "
