@@ -79,9 +79,11 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     best = leaves.withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= branches)
     paths = best.select(F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("above"))
     for power in reversed(range(len(jumps) - 1)):
-        higher = paths.join(jumps[power].where("up is not null"), "node").select(
-            "leaf", F.col("up").alias("node"), (F.col("above") + (1 << power)).alias("above"))
-        paths = paths.union(higher)
+        # Each row stays and adds the message that many steps above it, in one join, so the plan grows by one join a step.
+        here = F.struct("node", "above")
+        higher = F.struct(F.col("up").alias("node"), (F.col("above") + (1 << power)).alias("above"))
+        paths = paths.join(jumps[power].select("node", "up"), "node", "left").select(
+            "leaf", F.inline(F.array(here, higher))).where("node is not null")
     return paths
 
 
