@@ -69,11 +69,12 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     jumps = [settled(known)]
     most = jumps[0].count().bit_length()
     while len(jumps) <= most and not jumps[-1].where("up is not null").isEmpty():
-        low, high = jumps[-1].alias("low"), jumps[-1].alias("high")
-        jumps.append(settled(low.join(high, F.col("low.up") == F.col("high.node"), "left").select(
+        # Messages that have reached their root take no part in later joins.
+        low, high = jumps[-1].where("up is not null").alias("low"), jumps[-1].alias("high")
+        jumps.append(settled(jumps[-1].where("up is null").unionByName(low.join(high, F.col("low.up") == F.col("high.node"), "left").select(
             "low.node", "high.up", F.coalesce("high.root", "low.root").alias("root"),
             (F.col("low.size") + F.coalesce("high.size", F.lit(0))).alias("size"),
-            (F.col("low.total") + F.coalesce("high.total", F.lit(0.0))).alias("total"))))
+            (F.col("low.total") + F.coalesce("high.total", F.lit(0.0))).alias("total")))))
     leaves = jumps[-1].where("up is null").join(jumps[0].select(F.col("up").alias("node")), "node", "left_anti")
     ranks = Window.partitionBy("root").orderBy(F.desc(F.col("total") / F.col("size")), F.desc("size"), "node")
     best = leaves.withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= branches)
