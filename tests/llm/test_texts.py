@@ -105,6 +105,16 @@ def test_fingerprints_estimate_weighted_similarity(spark):
         assert abs(r.near - exact) < 0.17 and (r.a != r.b or r.fa == r.fb)
 
 
+def test_fingerprints_follow_very_uneven_weights(spark):
+    shared, often = " ".join(f"s{i}" for i in range(200)), " ".join(f"o{i} " * 100 for i in range(8))
+    rare = [" ".join(f"{side}{i}" for i in range(200)) for side in "ab"]
+    texts = [(shared + " a" * 400, shared + " b" * 400), (often + rare[0], often + rare[1]), ("a " * 900, "a " * 300), ("a " * 900 + "b", "b")]
+    frame = spark.createDataFrame(texts, "a string, b string")
+    both = fingerprints.with_fingerprint(fingerprints.with_fingerprint(frame, "a", "fa"), "b", "fb")
+    near = [r.near for r in both.select(fingerprints.likeness("fa", "fb").alias("near")).collect()]
+    assert near == pytest.approx([200 / 1000, 800 / 1200, 300 / 900, 1 / 901], abs=0.13)
+
+
 def test_url_rules_and_mined_tokens(spark):
     pages = spark.createDataFrame([
         (1, "http://EXAMPLE.net/en/1?x"), (2, "https://a.example.net/de/1"), (3, "x://b.org/fr/#a"), (4, "http://bad-site.test/en/1"),
