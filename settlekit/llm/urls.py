@@ -28,6 +28,7 @@ SITE_RULES = (
     SiteRule("org", "/fr/", "allow"),
 )
 UNWANTED = "is unwanted"
+PAGE_NUMBER = r"^path (?:.*[^A-Za-z0-9])?[0-9]+(?:[^A-Za-z0-9]|$)"
 
 
 def url_part(url: str, group: int) -> Column:
@@ -37,8 +38,8 @@ def url_part(url: str, group: int) -> Column:
 def with_parts(pages: DataFrame) -> DataFrame:
     """Add host (A to Z in lower case), path and tokens; a url that is null or has no ``://`` has empty parts.
 
-    Tokens are the labels of the host and the folders of the path. Those with digits number single pages
-    and are left out.
+    Tokens are the labels of the host and the parts of the path. Parts of the path with a number of its own,
+    such as ``12`` or ``page-12.html``, number single pages and are left out.
     """
     named = F.concat(
         F.transform(F.split("host", r"\."), lambda t: F.concat(F.lit("host "), t)),
@@ -46,7 +47,7 @@ def with_parts(pages: DataFrame) -> DataFrame:
     return (
         pages.withColumn("host", F.translate(url_part("url", 1), string.ascii_uppercase, string.ascii_lowercase))
         .withColumn("path", url_part("url", 2))
-        .withColumn("tokens", F.array_sort(F.array_distinct(F.filter(named, lambda t: ~t.rlike(r"[0-9]| $")))))
+        .withColumn("tokens", F.array_sort(F.array_distinct(F.filter(named, lambda t: ~t.rlike(PAGE_NUMBER + "| $")))))
     )
 
 
@@ -60,19 +61,19 @@ def longest_rule(rules: tuple[SiteRule, ...], value: str) -> Column:
     return chosen
 
 
-def mine_rules(labelled: DataFrame, min_pages: int = 20, min_support: float = 0.001, min_confidence: float = 0.6) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_pages: int = 20, min_confidence: float = 0.6) -> DataFrame:
     """Token combinations that mark unwanted pages: columns rule (number), token, and tokens (how many it has).
 
-    ``labelled`` has tokens and unwanted. A rule is kept if at least ``min_pages`` and ``min_support`` of
-    the labelled pages hold all its tokens and are unwanted, and these are ``min_confidence`` of all
-    pages that hold them. The result is an inverted index: one row for each token of a rule.
+    ``labelled`` has tokens and unwanted. A rule is kept if at least ``min_pages`` labelled pages,
+    however many there are in all, hold all its tokens and are unwanted, and these are ``min_confidence``
+    of all pages that hold them. The result is an inverted index: one row for each token of a rule.
     """
     baskets = settled(labelled.where("unwanted is not null").select(
         F.when(F.col("unwanted"), F.concat("tokens", F.array(F.lit(UNWANTED)))).otherwise(F.col("tokens")).alias("items")))
     pages = baskets.count()
     if pages < min_pages:
         return baskets.sparkSession.createDataFrame([], "rule long, token string, tokens int")
-    support = min(1.0, max(min_support, min_pages / pages))
+    support = (min_pages - 0.5) / pages  # rounded up to min_pages when counted
     rules = FPGrowth(minSupport=support, minConfidence=min_confidence).fit(baskets).associationRules
     return rules.where(F.element_at("consequent", 1) == UNWANTED).select(
         F.xxhash64(F.array_sort("antecedent")).alias("rule"), F.explode("antecedent").alias("token"),

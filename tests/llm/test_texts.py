@@ -129,6 +129,16 @@ def test_url_rules_and_mined_tokens(spark):
         9: ("notexample.com", "/de/", None, "allow")}
 
 
+def test_rare_hosts_with_digits_are_mined(spark):
+    # Made-up hosts: one unwanted site with 30 pages among 40,000 others.
+    labelled = spark.range(40_030).selectExpr(
+        "concat(if(id < 30, 'http://casino777.test/en/', 'http://good.test/en/'), id) AS url", "id < 30 AS unwanted")
+    pages = spark.createDataFrame([(1, "http://casino777.test/de/5"), (2, "http://good.test/en/page-7.html")], "page_id long, url string")
+    assert {r.page_id: r.verdict for r in urls.judge_urls(pages, labelled).collect()} == {1: "block", 2: "allow"}
+    tokens = urls.with_parts(spark.createDataFrame([("http://a1.test/mp3/12/page-7.html",)], "url string")).first().tokens
+    assert tokens == ["host a1", "host test", "path mp3"]
+
+
 def test_page_text_without_the_rest(spark):
     # A made-up page with elements that the labelled pages lack.
     page = """<html><head><title>T</title><script>if(a<b && "x){}</script></head><body><div class="outer"><header><a href="/">Home</a></header>
