@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from settlekit.sources.tables import read_table
 
 TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>])*)(?:>|\Z)", re.DOTALL)
+    r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"|=\s*'[^']*'|[^>])*)(?:>|\Z)", re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+|[A-Z][a-z]*")
 # Elements whose content is no markup; what they hold is never text of the page.
@@ -82,6 +82,8 @@ def read_page(html: str) -> Page:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
             if depth and (tag not in INLINE or all(t in INLINE for t, _ in stack[depth:])):
                 del stack[depth:]
+        elif tag == "svg" and attributes.endswith("/"):
+            continue
         elif tag in UNSEEN:
             close = re.compile(rf"</{re.escape(tag)}\b[^>]*(?:>|\Z)", re.IGNORECASE).search(html, at)
             at = close.end() if close else len(html)

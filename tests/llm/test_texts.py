@@ -139,6 +139,12 @@ def test_rare_hosts_with_digits_are_mined(spark):
     assert tokens == ["host a1", "host test", "path mp3"]
 
 
+@pytest.mark.parametrize("odd", ['<svg class="icon"/>', '<svg />', '<b class="x"">', "<b title='a > b'>", '<b title = "a > b">'])
+def test_odd_tags_hide_no_text(odd):
+    page = html_text.read_page(f'<p>one {odd} two</p><p class="y">three</p>')
+    assert [html_text.block_text(t) for t in page.text] == ["", "one two", "three"]
+
+
 def test_page_text_without_the_rest(spark):
     # A made-up page with elements that the labelled pages lack.
     page = """<html><head><title>T</title><script>if(a<b && "x){}</script></head><body><div class="outer"><header><a href="/">Home</a></header>
