@@ -95,10 +95,10 @@ def normalize_invoice_charges(freight: DataFrame, fuel: DataFrame, run_date: dt.
     return out[0].unionByName(out[1])
 
 
-def normalize_flash_parcel_report(body: DataFrame, period_lines: DataFrame, run_date: dt.date | str) -> DataFrame:
+def annotate_flash_parcel_report(body: DataFrame, period_lines: DataFrame, run_date: dt.date | str) -> DataFrame:
     """A courier's framed parcel-cost report, already read into its header's columns.
 
-    ``body`` holds ``file_name`` and the text columns ``Tracking Number``, ``Pickup Total Cost``
+    ``body`` holds ``file_name``, ``line_no`` and the text columns ``Tracking Number``, ``Pickup Total Cost``
     and ``Pickup Date``; ``period_lines`` holds each file's second line as ``file_name, line``.
     """
     c = F.col
@@ -107,7 +107,7 @@ def normalize_flash_parcel_report(body: DataFrame, period_lines: DataFrame, run_
         F.when(c("line").startswith("Period:"), strip(F.regexp_replace("line", "^Period:", ""))).alias("period"),
     )
     d = body.select(
-        "file_name",
+        "file_name", "line_no",
         c(quote("Tracking Number")).alias("tracking_number"),
         c(quote("Pickup Total Cost")).alias("pickup_total_cost"),
         c(quote("Pickup Date")).alias("pickup_date"),
@@ -117,9 +117,12 @@ def normalize_flash_parcel_report(body: DataFrame, period_lines: DataFrame, run_
         "batch_date": batch_date("file_name", "last8", run_date),
         "source_type_name": source_type_name("file_name"),
     }).join(period, "file_name", "left")
-    d = mark(d, c("pickup_date"), parse_mixed_date("pickup_date"), all_null(c("tracking_number")))
+    return mark(d, c("pickup_date"), parse_mixed_date("pickup_date"), all_null(c("tracking_number")))
+
+
+def normalize_flash_parcel_report(body: DataFrame, period_lines: DataFrame, run_date: dt.date | str) -> DataFrame:
     cols = ["file_name", "tracking_number", "pickup_total_cost", "pickup_date"] + RECORD + ["period", "source_type_name"]
-    return accepted(d, cols)
+    return accepted(annotate_flash_parcel_report(body, period_lines, run_date), cols)
 
 
 def invoice_grid(grid: DataFrame) -> DataFrame:
