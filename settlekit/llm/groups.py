@@ -34,9 +34,9 @@ def meeting_cells(postings: DataFrame, bucket: str, member: str, size: int) -> D
     }).drop("_n", "_other")
 
 
-def by_cell(cells: DataFrame) -> DataFrame:
-    """The rows of each cell together and in order, for ``whole_cells``."""
-    return cells.repartition("cell").sortWithinPartitions("cell")
+def by_cell(cells: DataFrame, *order: str) -> DataFrame:
+    """The rows of each cell together, by ``order`` if given, for ``whole_cells``."""
+    return cells.repartition("cell").sortWithinPartitions("cell", *order)
 
 
 def whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
