@@ -27,7 +27,7 @@ SCRIPTS = [
 SCRIPT_NAMES = sorted({name for _, name in SCRIPTS})
 TRIPLES = 1 << 16
 # Characters scored together; bounds the memory of a task.
-CHARS_AT_ONCE = 1_000_000
+CHARS_AT_ONCE = 200_000
 
 
 class LanguageModel(NamedTuple):
@@ -54,7 +54,7 @@ class Words(NamedTuple):
     start: np.ndarray  # first character within its text
     length: np.ndarray
     script: np.ndarray  # of its first letter
-    triples: np.ndarray  # hashed letter triples of all words, one for each letter
+    triples: np.ndarray | None  # hashed letter triples of all words, one for each letter
 
 
 def find_words(texts: list[str]) -> Words:
@@ -84,7 +84,7 @@ def learn(labelled: DataFrame, rows_per_language: int = 4000) -> LanguageModel:
     sizes = {r.lang: r["count"] for r in labelled.where("lang is not null").groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
-        return LanguageModel([], np.zeros((TRIPLES, 0)), np.zeros((len(SCRIPT_NAMES) + 1, 0), bool))
+        return LanguageModel([], np.zeros((TRIPLES, 0), np.float32), np.zeros((len(SCRIPT_NAMES) + 1, 0), bool))
     share = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, rows_per_language / sizes[k]))))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
 
@@ -106,17 +106,41 @@ def learn(labelled: DataFrame, rows_per_language: int = 4000) -> LanguageModel:
     total = np.zeros((TRIPLES + len(SCRIPT_NAMES) + 1, len(languages)))
     total[summed["feature"].to_numpy(), summed["lang"].to_numpy()] = summed["n"].to_numpy()
     triples, scripts = total[:TRIPLES] + 0.1, total[TRIPLES:]
-    return LanguageModel(languages, np.log(triples / triples.sum(0)), scripts >= 0.01 * np.maximum(1, scripts.sum(0)))
+    return LanguageModel(languages, np.log(triples / triples.sum(0)).astype(np.float32), scripts >= 0.01 * np.maximum(1, scripts.sum(0)))
 
 
 def portions(texts: list[str]) -> Iterator[np.ndarray]:
     """Positions of texts to treat together, texts of like length first to last."""
     sizes = np.array([len(t) for t in texts], np.int64)
     order = np.argsort(-sizes, kind="stable")
-    chunk = np.cumsum(sizes[order]) // CHARS_AT_ONCE
+    chunk = (np.cumsum(sizes[order]) - sizes[order]) // CHARS_AT_ONCE
     yield from (p for p in np.split(order, np.flatnonzero(np.diff(chunk)) + 1) if len(p))
 
 
+def stretches(text: str) -> Iterator[tuple[int, str]]:
+    """A long text in stretches that start after white space where possible, with each one's place."""
+    start = 0
+    while start < len(text):
+        end = start + CHARS_AT_ONCE
+        if end < len(text):
+            end = max(text.rfind(" ", start, end), text.rfind("\n", start, end)) + 1 or end
+        yield start, text[start:end]
+        start = end
+
+
+def scored_words(texts: list[str], weights: np.ndarray) -> tuple[Words, np.ndarray]:
+    """The words of some texts, or of a long one, and the sum of their triples' weights in each language."""
+    found = []
+    for place, part in stretches(texts[0]) if len(texts) == 1 else [(0, texts)]:
+        words = find_words([part] if len(texts) == 1 else part)
+        scores = np.add.reduceat(weights[words.triples], np.cumsum(words.length) - words.length) if len(words.start) else weights[:0]
+        found.append((*words._replace(start=words.start + place)[:4], scores))
+    if not found:
+        return find_words([]), weights[:0]
+    *fields, scores = map(np.concatenate, zip(*found))
+    return Words(*fields, None), scores
+
+
 def best_path(scores: np.ndarray, document: np.ndarray, penalty: float) -> np.ndarray:
     """Language of each word on the best path through its text; each change costs ``penalty``.
 
@@ -156,13 +180,12 @@ def label_texts(texts: list[str], model: LanguageModel, penalty: float) -> tuple
     main, share = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
     spans: list[list] = [[] for _ in texts]
     for part in portions(texts) if model.languages else ():
-        words = find_words([texts[i] for i in part])
+        words, scores = scored_words([texts[i] for i in part], model.weights)
         if not len(words.start):
             continue
-        scores = np.add.reduceat(model.weights[words.triples], np.cumsum(words.length) - words.length)
         possible = model.writes[words.script]
         possible |= ~possible.any(axis=1, keepdims=True)
-        labels = best_path(np.where(possible, scores, scores - 1e6), words.document, penalty)
+        labels = best_path(np.where(possible, scores, scores - np.float32(1e6)), words.document, penalty)
         letters = np.zeros((len(part), len(model.languages)))
         np.add.at(letters, (words.document, labels), words.length)
         some = np.flatnonzero(letters.sum(1))
@@ -214,9 +237,13 @@ def identify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, least_share: float = 0.5) -> DataFrame:
-    """Drop documents without letters and those where no language has ``least_share`` of the letters."""
+    """Drop documents without letters and those where no language has ``least_share`` of the letters.
+
+    ``docs`` has doc_id, text and lang, the label that is learned from where it is not null; all its rows
+    stay if no document has one. Columns are those of ``docs``, whatever their names.
+    """
     model = learn(docs.where(~held_out()))
-    found = identify(docs.select("*"), model) if model.languages else None
-    if found is None:
+    if not model.languages:
         return docs
-    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share)).select(*docs.columns)
+    found = identify(docs.select("text", F.struct("*").alias("row")), model)
+    return found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_share)).select("row.*")

@@ -20,9 +20,9 @@ from settlekit.sources.tables import read_table
 WINDOWS = (2048, 1024, 512)
 END_OF_TEXT = 1
 # Tokens packed together; bounds the memory of a task.
-TOKENS_AT_ONCE = 4_000_000
+TOKENS_AT_ONCE = 1_000_000
 STEP_TOKENS = 65_536
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 150_000
 SPACE = re.compile(r"[ \n\t\r]+")
 
 

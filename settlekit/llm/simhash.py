@@ -22,7 +22,8 @@ SHARED_BYTES = 8 - MAX_BITS
 # eight positions are missed by one of the sets, so two close fingerprints agree on a whole set.
 POSITION_SETS = [s for s in combinations(range(8), 4) if s[0] ^ s[1] ^ s[2] ^ s[3] == 0]
 CELL_SIZE = 1024
-HASHES_AT_ONCE = 1_000_000
+HASHES_AT_ONCE = 500_000
+PAIRS_AT_ONCE = 200_000
 LANES = np.uint64(0x0101010101010101)
 
 
@@ -79,26 +80,39 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
         batches, "doc_id long, text_hash long, fingerprint long")
 
 
-def close_pairs(cells: np.ndarray, parts: np.ndarray, cross: np.ndarray, prints: np.ndarray, max_bits: int = MAX_BITS):
-    """Positions of the pairs within a cell whose fingerprints differ in at most ``max_bits`` bits.
+def close_pairs(left: np.ndarray, right: np.ndarray, max_bits: int = MAX_BITS) -> np.ndarray:
+    """Whether fingerprints differ in at most ``max_bits`` bits, pair by pair.
 
-    ``cells`` is sorted. All cells are compared in step, each row with the one ``gap`` rows below.
+    The positional bytes that a pair shares are tallied first; only pairs with enough are verified.
     """
-    left, right = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-    at = np.arange(len(cells))
-    for gap in range(1, len(cells)):
-        at = at[at < len(cells) - gap]
+    differing = np.ascontiguousarray(left ^ right)
+    close = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(1) >= 8 - max_bits
+    close[close] = np.bitwise_count(differing[close].view(np.uint64)) <= max_bits  # of signed numbers it would drop the sign
+    return close
+
+
+def linked_in_cells(cells: np.ndarray, parts: np.ndarray, cross: np.ndarray, prints: np.ndarray) -> np.ndarray:
+    """For every row the lowest row of its cell that it reaches over close pairs; ``cells`` is sorted.
+
+    Rows are compared with the ones 1, 2, 3, ... places below, all cells in step. Pairs found are merged
+    into the rows reached so far before they pile up, so memory doesn't grow with their number.
+    """
+    n = len(cells)
+    lowest, at = np.arange(n), np.arange(n)
+    waiting, held = [(lowest, lowest)], 0
+    for gap in range(1, n):
+        at = at[at < n - gap]
         at = at[cells[at] == cells[at + gap]]
         if not len(at):
             break
         meets = at[~cross[at] | (parts[at] != parts[at + gap])]
-        differing = prints[meets] ^ prints[meets + gap]
-        shared = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(1)
-        meets, differing = meets[shared >= 8 - max_bits], differing[shared >= 8 - max_bits]
-        meets = meets[np.bitwise_count(differing.view(np.uint64)) <= max_bits]  # of signed numbers it would drop the sign
-        left.append(meets)
-        right.append(meets + gap)
-    return np.concatenate(left), np.concatenate(right)
+        meets = meets[close_pairs(prints[meets], prints[meets + gap])]
+        waiting.append((meets, meets + gap))
+        held += len(meets)
+        if held > PAIRS_AT_ONCE:
+            lowest = lowest_reachable(*map(np.concatenate, zip(*waiting)), n)
+            waiting, held = [(np.arange(n), lowest)], 0
+    return lowest_reachable(*map(np.concatenate, zip(*waiting)), n)
 
 
 def close_links(prints: DataFrame) -> DataFrame:
@@ -119,7 +133,7 @@ def close_links(prints: DataFrame) -> DataFrame:
         for table in whole_cells(found):
             cells, parts, cross, values = (
                 table.column(c).to_numpy() for c in ("cell", "part", "cross", "fingerprint"))
-            lowest = lowest_reachable(*close_pairs(cells, parts, cross, values), len(values))
+            lowest = linked_in_cells(cells, parts, cross, values)
             linked = np.flatnonzero(lowest != np.arange(len(values)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values[linked]), pa.array(values[lowest[linked]])], ["fingerprint", "near"])
@@ -164,9 +178,8 @@ def one_per_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     kept = settled(kept.alias("k").join(copies.alias("c"), _same_row("k", "c")).select("k.*", "copies"))
 
     def stays(rows: DataFrame) -> DataFrame:
-        marked = docs.withColumn("_text_hash", F.xxhash64("text")).alias("d")
-        same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d._text_hash") == F.col("k.text_hash"))
-        return marked.join(rows.alias("k"), same, "left_semi").select(*(F.col(f"d.`{c}`") for c in docs.columns))
+        same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.xxhash64("d.text") == F.col("k.text_hash"))
+        return docs.alias("d").join(rows.alias("k"), same, "left_semi")
 
     repeated = kept.where("copies > 1")
     if repeated.isEmpty():

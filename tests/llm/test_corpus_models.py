@@ -75,7 +75,7 @@ def test_whitening_equals_direct_computation(spark):
     assert found[0].n == n and found[0].identity_error < 1e-9
     assert whitening.whiten(frame.limit(0)).count() == whitening.whiten(frame.limit(1)).count() == 0
     large = spark.createDataFrame([(0, [1e300, 0.0]), (None, [-1e300, 1.0]), (2, [0.0, 3.0])], "vec_id long, embedding array<double>")
-    assert {r.deviation for r in whitening.whiten(large).collect()} == {None}
+    assert {(r.vec_id, r.deviation) for r in whitening.whiten(large).collect()} == {(0, None), (None, None), (2, 102400)}
 
 
 def slow_trie(conversations):

@@ -96,3 +96,17 @@ def test_vector_groups_match_brute_force(spark, monkeypatch, size):
     assert [found[i].component_id for i in range(n)] == low
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(n, n + len(odd)))
     assert embeddings.near_duplicate_vectors(frame.where(F.lit(False))).count() == 0
+
+
+def test_many_near_copies_take_little_memory():
+    import tracemalloc
+
+    rng = np.random.default_rng(8)
+    n = 6000
+    prints = np.array([1 << int(a) | 1 << int(b) for a, b in rng.integers(0, 62, (n, 2))])
+    cells = np.sort(rng.integers(0, 3, n))
+    tracemalloc.start()
+    lowest = simhash.linked_in_cells(cells, np.zeros(n, np.int64), np.zeros(n, bool), prints)
+    assert tracemalloc.get_traced_memory()[1] < 40e6
+    tracemalloc.stop()
+    assert list(lowest) == [int(np.searchsorted(cells, c)) for c in cells]
