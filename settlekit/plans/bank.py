@@ -22,7 +22,7 @@ from settlekit.operators.filters import ColumnRule, apply_rule_chain
 from settlekit.operators.grid import (
     SHEET_KEY, body_with_header, choose_sheet, distinct_grid, files_starting, header_row_cells, named, right_of,
 )
-from settlekit.plans.canonical import DEFAULT_RUN_DATE, KEY_MISSING, accepted, all_null, mark
+from settlekit.plans.canonical import DEFAULT_RUN_DATE, KEY_MISSING, Selection, accepted, all_null, mark
 from settlekit.sources.tables import distinct_lines, read_table
 
 RECORD = ["rccservice", "rccpkey", "rccamount", "rccfee", "source_date", "batch_date"]
@@ -74,9 +74,9 @@ def annotate_agent_orders(orders: DataFrame, run_date: dt.date | str = DEFAULT_R
                 extra={KEY_DATE_UNREADABLE: key_unreadable})
 
 
-def normalize_agent_orders(orders: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
+def normalize_agent_orders(orders: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE, select: Selection = accepted) -> DataFrame:
     cols = ["file_name", "line_no", "order_service", "order_ref"] + RECORD
-    return accepted(annotate_agent_orders(orders, run_date), cols)
+    return select(annotate_agent_orders(orders, run_date), cols)
 
 
 def statement_lines_with_next_fee(lines: DataFrame, fee_code: str = "FE") -> DataFrame:
@@ -110,9 +110,9 @@ def annotate_scb_statement(lines: DataFrame, pos_account: int = 5556667778,
 
 
 def normalize_scb_statement(lines: DataFrame, pos_account: int = 5556667778,
-                            run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
+                            run_date: dt.date | str = DEFAULT_RUN_DATE, select: Selection = accepted) -> DataFrame:
     cols = ["file_name", "line_no", "account_number", "transaction_code"] + RECORD
-    return accepted(annotate_scb_statement(lines, pos_account, run_date), cols)
+    return select(annotate_scb_statement(lines, pos_account, run_date), cols)
 
 
 def next_row_fees(lines: DataFrame, txn_code: str = "CW", fee_code: str = "FE") -> DataFrame:
@@ -162,8 +162,8 @@ def annotate_ktb_statement(grid: DataFrame, run_date: dt.date | str = DEFAULT_RU
     return mark(d, c("_date"), parse_mixed_date("_date"))
 
 
-def normalize_ktb_statement(grid: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
-    return accepted(annotate_ktb_statement(grid, run_date), ["file_name", "row_no"] + RECORD)
+def normalize_ktb_statement(grid: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE, select: Selection = accepted) -> DataFrame:
+    return select(annotate_ktb_statement(grid, run_date), ["file_name", "row_no"] + RECORD)
 
 
 def annotate_bay_statement(grid: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -189,9 +189,9 @@ def annotate_bay_statement(grid: DataFrame, run_date: dt.date | str = DEFAULT_RU
     return mark(d, c("_posting"), parse_mixed_date("_posting"))
 
 
-def normalize_bay_statement(grid: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
+def normalize_bay_statement(grid: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE, select: Selection = accepted) -> DataFrame:
     cols = ["file_name", "row_no", "fee_row_no", "DEBIT_fee"] + RECORD
-    return accepted(annotate_bay_statement(grid, run_date), cols)
+    return select(annotate_bay_statement(grid, run_date), cols)
 
 
 def annotate_bbl_statement(grid: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -211,8 +211,8 @@ def annotate_bbl_statement(grid: DataFrame, run_date: dt.date | str = DEFAULT_RU
     return mark(d, c("_date"), parse_mixed_date("_date")).withColumn("rccpkey", day_key("source_date"))
 
 
-def normalize_bbl_statement(grid: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
-    return accepted(annotate_bbl_statement(grid, run_date), ["file_name", "row_no"] + RECORD)
+def normalize_bbl_statement(grid: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE, select: Selection = accepted) -> DataFrame:
+    return select(annotate_bbl_statement(grid, run_date), ["file_name", "row_no"] + RECORD)
 
 
 def annotate_kbank_statement(body: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
@@ -228,9 +228,9 @@ def annotate_kbank_statement(body: DataFrame, run_date: dt.date | str = DEFAULT_
     return mark(d, c("`Date Time`"), parse_mixed_date("Date Time"), all_null(c("`Merchant Transaction ID`")))
 
 
-def normalize_kbank_statement(body: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
+def normalize_kbank_statement(body: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE, select: Selection = accepted) -> DataFrame:
     cols = ["file_name", "line_no", "rccservice", "rccpkey", "rccamount", "rccfee", "source_date", "batch_date"]
-    return accepted(annotate_kbank_statement(body, run_date), cols)
+    return select(annotate_kbank_statement(body, run_date), cols)
 
 
 # Withdrawal codes kept from the Buddhist-era pipe statement.
@@ -251,9 +251,9 @@ def annotate_baac_statement(rows: DataFrame, run_date: dt.date | str = DEFAULT_R
     return mark(d, c("date"), parse_buddhist_yymmdd("date"))
 
 
-def normalize_baac_statement(rows: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
+def normalize_baac_statement(rows: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE, select: Selection = accepted) -> DataFrame:
     cols = ["file_name", "line_no", "rccservice", "rccpkey", "rccamount", "source_date", "batch_date"]
-    return accepted(annotate_baac_statement(rows, run_date), cols)
+    return select(annotate_baac_statement(rows, run_date), cols)
 
 
 def buddhist_dates(rows: DataFrame, text_col: str = "thai_text") -> DataFrame:
@@ -285,9 +285,9 @@ def annotate_cimb_statement(sheet_rows: DataFrame, run_date: dt.date | str = DEF
     return mark(d, c("ValueDateTime"), parse_mixed_date("ValueDateTime"), all_null(c("`Client Transaction No`")))
 
 
-def normalize_cimb_statement(sheet_rows: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
+def normalize_cimb_statement(sheet_rows: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE, select: Selection = accepted) -> DataFrame:
     cols = ["file_name", "line_no", "rccservice", "rccpkey", "rccamount", "source_date", "batch_date"]
-    return accepted(annotate_cimb_statement(sheet_rows, run_date), cols)
+    return select(annotate_cimb_statement(sheet_rows, run_date), cols)
 
 
 # Jobs over a data folder.

@@ -5,7 +5,7 @@ A feed's ``annotate`` step keeps every row that passed its filters and adds:
 * ``rccservice``, ``rccpkey``, ``rccamount``, ``source_date`` (and ``rccfee`` where the feed
   has one);
 * ``_reasons``: sorted reject codes, ``date_unreadable`` when the date text is null or
-  unreadable and ``key_missing`` when every part of the match key is null;
+  unreadable and ``key_missing`` when every part of the match key is null (never, where the key holds the label);
 * ``_rejected``: whether the feed rejects the row (a feed decides which reasons count);
 * ``_date_text``: the date text the row was judged on.
 
@@ -15,6 +15,8 @@ passed the filters, and no row is in both.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -72,10 +74,20 @@ def mark(df: DataFrame, date_text: Column, parsed: Column, key_missing: Column |
     return out.withColumn("_rejected", rej).drop("_key_missing", *[f"_x{i}" for i in range(len(extra))])
 
 
+# How a feed returns its annotated rows with the columns it puts out.
+Selection = Callable[[DataFrame, list[str]], DataFrame]
+
+
 def accepted(annotated: DataFrame, columns: list[str]) -> DataFrame:
     return annotated.where(~F.col("_rejected")).select(*columns)
 
 
+def with_rejects(annotated: DataFrame, columns: list[str]) -> DataFrame:
+    """Accepted and rejected rows, told apart by ``rejected``, with the reasons and the date text judged."""
+    return annotated.select(
+        *columns, F.col("_rejected").alias("rejected"), F.col("_reasons").alias("reasons"), F.col("_date_text").alias("raw"))
+
+
 def rejected(annotated: DataFrame, source_table: str, row_col: str = "line_no") -> DataFrame:
     """Rejects in the quarantine shape: ``source_table, file_name, line_no, reasons, raw``."""
     return annotated.where(F.col("_rejected")).select(

@@ -16,7 +16,7 @@ from settlekit.operators.classify import COURIER_ALIASES, RECONCILED_COURIERS, r
 from settlekit.operators.grid import (
     all_cells_null, body_with_header, choose_sheet, distinct_grid, files_starting, frame, header_row_cells, named, cell,
 )
-from settlekit.plans.canonical import accepted, all_null, mark
+from settlekit.plans.canonical import Selection, accepted, all_null, mark
 from settlekit.sources.tables import distinct_lines, read_table
 
 CANONICAL = ["rccservice", "rccpkey", "rccamount", "source_date"]
@@ -35,8 +35,8 @@ def annotate_cod_orders(orders: DataFrame) -> DataFrame:
     return mark(d, c("sale_date"), parse_mixed_date("sale_date"), all_null(c("tracking_code")))
 
 
-def normalize_cod_orders(orders: DataFrame) -> DataFrame:
-    return accepted(annotate_cod_orders(orders), COD_COLUMNS + CANONICAL)
+def normalize_cod_orders(orders: DataFrame, select: Selection = accepted) -> DataFrame:
+    return select(annotate_cod_orders(orders), COD_COLUMNS + CANONICAL)
 
 
 def postal_titles(grid: DataFrame) -> DataFrame:
@@ -67,9 +67,9 @@ def annotate_postal_remittance(grid: DataFrame, skip_header: int = 2, skip_foote
     return mark(d, c("txn_date"), parse_mixed_date("txn_date"), all_null(c("ems_no")))
 
 
-def normalize_postal_remittance(grid: DataFrame) -> DataFrame:
+def normalize_postal_remittance(grid: DataFrame, select: Selection = accepted) -> DataFrame:
     cols = ["file_name", "row_no", "ems_no", "amount", "txn_date"] + CANONICAL + ["bill_cycle", "bill_cycle_no"]
-    return accepted(annotate_postal_remittance(grid), cols)
+    return select(annotate_postal_remittance(grid), cols)
 
 
 def annotate_courier_sheet(rows: DataFrame, key_col: str, amount_col: str, date_col: str, service: str,
@@ -92,22 +92,22 @@ def annotate_courier_sheet(rows: DataFrame, key_col: str, amount_col: str, date_
     return mark(d, c(dcol), parse_mixed_date(dcol), all_null(c(k)))
 
 
-def normalize_flash_cod_sheet(rows: DataFrame, run_date: dt.date | str) -> DataFrame:
+def normalize_flash_cod_sheet(rows: DataFrame, run_date: dt.date | str, select: Selection = accepted) -> DataFrame:
     """Sheet ``COD Detail`` (``Tracking no.``, ``COD Amount``, ``Picked up DATE``)."""
     d = annotate_courier_sheet(rows, "Tracking no.", "COD Amount", "Picked up DATE", "FLASH",
                                ("tracking_no", "cod_amount", "picked_up_date"), batch_date("file_name", "last8", run_date))
     cols = ["file_name", "line_no", "tracking_no", "cod_amount", "picked_up_date"] + CANONICAL + ["batch_date"]
-    return accepted(d, cols)
+    return select(d, cols)
 
 
-def normalize_kerry_cod_sheet(rows: DataFrame, run_date: dt.date | str) -> DataFrame:
+def normalize_kerry_cod_sheet(rows: DataFrame, run_date: dt.date | str, select: Selection = accepted) -> DataFrame:
     """Second sheet (``Waybill No.``, ``COD Amount``, ``Pick-Up Date``), zero fee, run-date batch."""
     d = annotate_courier_sheet(rows, "Waybill No.", "COD Amount", "Pick-Up Date", "KEX",
                                ("waybill_no", "cod_amount", "pick_up_date"), F.lit(str(run_date)).cast("date"),
                                with_fee=True)
     cols = ["file_name", "line_no", "waybill_no", "cod_amount", "pick_up_date", "rccservice", "rccpkey",
             "rccamount", "rccfee", "source_date", "batch_date"]
-    return accepted(d, cols)
+    return select(d, cols)
 
 
 def cod_internal_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from settlekit.operators.classify import (
     UNKNOWN, GatewayRules, WalletRules, RULE_SET_A, RULE_SET_B, RULE_SET_C, prefix_label,
 )
 from settlekit.operators.grid import SHEET_KEY, cell, distinct_grid, header_found_by_marker, named, numeric_text
-from settlekit.plans.canonical import accepted, all_null, mark
+from settlekit.plans.canonical import Selection, accepted, mark
 from settlekit.sources.tables import distinct_lines, read_table
 
 REFERENCE_MISSING = "reference_missing"
@@ -50,14 +50,13 @@ def annotate_gateway_payments(payments: DataFrame, rules: GatewayRules = Gateway
     branches, default = rules.key_parts(svc, c("payment_sof"), c("payment_ref"), c("payment_gw_ref"),
                                         c("payment_ref1"), c("payment_ref2"))
     key = _chain([(cond, join_key(*parts, svc)) for cond, parts in branches], join_key(*default, svc))
-    missing = _chain([(cond, all_null(*parts)) for cond, parts in branches], all_null(*default))
     d = d.withColumns({"rccpkey": key, "rccamount": clean_amount("payment_amount")})
-    return mark(d, c("payment_gw_when"), parse_mixed_date("payment_gw_when"), missing,
+    return mark(d, c("payment_gw_when"), parse_mixed_date("payment_gw_when"),
                 extra={REFERENCE_MISSING: c("payment_origin").isNull()})
 
 
-def normalize_gateway_payments(payments: DataFrame, rules: GatewayRules = GatewayRules()) -> DataFrame:
-    return accepted(annotate_gateway_payments(payments, rules), GATEWAY_COLUMNS + CANONICAL)
+def normalize_gateway_payments(payments: DataFrame, rules: GatewayRules = GatewayRules(), select: Selection = accepted) -> DataFrame:
+    return select(annotate_gateway_payments(payments, rules), GATEWAY_COLUMNS + CANONICAL)
 
 
 # Output-name prefixes of the internal exports of successful and unsuccessful payments.
@@ -65,9 +64,9 @@ SUCCESS_PREFIX = "local_merchant_epay"
 UNSUCCESS_PREFIX = "local_unsuccess_merchant_epay"
 
 
-def normalize_unsuccessful_payments(export: DataFrame) -> DataFrame:
+def normalize_unsuccessful_payments(export: DataFrame, select: Selection = accepted) -> DataFrame:
     """The unsuccessful-payment export under the internal gateway rules (same labels and keys)."""
-    return normalize_gateway_payments(export).select("file_name", "line_no", *CANONICAL)
+    return select(annotate_gateway_payments(export), ["file_name", "line_no", *CANONICAL])
 
 
 def annotate_wechat_alipay(partner_rows: DataFrame) -> DataFrame:
@@ -79,12 +78,12 @@ def annotate_wechat_alipay(partner_rows: DataFrame) -> DataFrame:
         "rccpkey": join_key("Transaction_ID", c("rccservice")),
         "rccamount": clean_amount("Amount"),
     })
-    return mark(d, c("TXN_Date"), parse_mixed_date("TXN_Date"), all_null(c("Transaction_ID")))
+    return mark(d, c("TXN_Date"), parse_mixed_date("TXN_Date"))
 
 
-def normalize_wechat_alipay(partner_rows: DataFrame) -> DataFrame:
+def normalize_wechat_alipay(partner_rows: DataFrame, select: Selection = accepted) -> DataFrame:
     cols = ["file_name", "line_no", "Transaction_ID", "Product", "Amount", "TXN_Date"] + CANONICAL
-    return accepted(annotate_wechat_alipay(partner_rows), cols)
+    return select(annotate_wechat_alipay(partner_rows), cols)
 
 
 WALLET_COLUMNS = [
@@ -104,13 +103,11 @@ def annotate_wallet_settlements(lines: DataFrame, rules: WalletRules = WalletRul
         .otherwise(join_key("partner_transaction_id", c("rccservice"))),
         "rccamount": clean_amount("amount"),
     })
-    missing = F.when(pos, all_null(c("partner_transaction_id"), c("transaction_id"))).otherwise(
-        all_null(c("partner_transaction_id")))
-    return mark(d, c("settlement_time"), parse_mixed_date("settlement_time"), missing)
+    return mark(d, c("settlement_time"), parse_mixed_date("settlement_time"))
 
 
-def normalize_wallet_settlements(lines: DataFrame, rules: WalletRules = WalletRules()) -> DataFrame:
-    return accepted(annotate_wallet_settlements(lines, rules), WALLET_COLUMNS + CANONICAL)
+def normalize_wallet_settlements(lines: DataFrame, rules: WalletRules = WalletRules(), select: Selection = accepted) -> DataFrame:
+    return select(annotate_wallet_settlements(lines, rules), WALLET_COLUMNS + CANONICAL)
 
 
 QR_COLUMNS = ["file_name", "line_no", "ref1", "ref2", "original_transaction_date", "amount"]
@@ -127,14 +124,13 @@ def annotate_qr_settlements(lines: DataFrame) -> DataFrame:
         "rccamount": clean_amount("amount"),
         "rccfee": F.lit(0).cast("decimal(18,2)"),
     })
-    missing = F.when(pos, all_null(c("ref1"))).otherwise(all_null(c("ref1"), c("ref2")))
-    return mark(d, c("original_transaction_date"), parse_mixed_date("original_transaction_date"), missing,
+    return mark(d, c("original_transaction_date"), parse_mixed_date("original_transaction_date"),
                 extra={REFERENCE_MISSING: c("ref2").isNull()})
 
 
-def normalize_qr_settlements(lines: DataFrame) -> DataFrame:
+def normalize_qr_settlements(lines: DataFrame, select: Selection = accepted) -> DataFrame:
     cols = QR_COLUMNS + ["rccservice", "rccpkey", "rccamount", "rccfee", "source_date"]
-    return accepted(annotate_qr_settlements(lines), cols)
+    return select(annotate_qr_settlements(lines), cols)
 
 
 def annotate_scb_qr_sheet(rows: DataFrame) -> DataFrame:
@@ -152,12 +148,12 @@ def annotate_scb_qr_sheet(rows: DataFrame) -> DataFrame:
         "rccpkey": F.when(pos, join_key("ref1", c("rccservice"))).otherwise(join_key("ref1", "ref2", c("rccservice"))),
         "rccamount": clean_amount("amount"),
     })
-    return mark(d, c("txn_date"), parse_mixed_date("txn_date"), all_null(c("ref1")))
+    return mark(d, c("txn_date"), parse_mixed_date("txn_date"))
 
 
-def normalize_scb_qr_sheet(rows: DataFrame) -> DataFrame:
+def normalize_scb_qr_sheet(rows: DataFrame, select: Selection = accepted) -> DataFrame:
     cols = ["file_name", "line_no", "ref1", "ref2", "amount", "txn_date"] + CANONICAL
-    return accepted(annotate_scb_qr_sheet(rows), cols)
+    return select(annotate_scb_qr_sheet(rows), cols)
 
 
 BBL_QR_HEADER = ["No.", "CUSTOMER NO.", "REFERENCE NO.", "PAY.DATE", "AMOUNT"]
@@ -190,12 +186,12 @@ def annotate_bbl_qr_grid(grid: DataFrame) -> DataFrame:
         "rccpkey": join_key("customer_no", "reference_no", c("rccservice")),
         "rccamount": clean_amount("amount"),
     })
-    return mark(d, c("pay_date"), parse_mixed_date("pay_date"), all_null(c("customer_no"), c("reference_no")))
+    return mark(d, c("pay_date"), parse_mixed_date("pay_date"))
 
 
-def normalize_bbl_qr_grid(grid: DataFrame) -> DataFrame:
+def normalize_bbl_qr_grid(grid: DataFrame, select: Selection = accepted) -> DataFrame:
     cols = ["file_name", "seq_no", "customer_no", "reference_no", "pay_date", "amount"] + CANONICAL
-    return accepted(annotate_bbl_qr_grid(grid), cols)
+    return select(annotate_bbl_qr_grid(grid), cols)
 
 
 def classify_references(lines: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from settlekit.operators.classify import FLASH_PRODUCTS, first_word_label, membe
 from settlekit.operators.grid import (
     SHEET_KEY, cell, choose_sheet, distinct_grid, files_starting, preamble_cell,
 )
-from settlekit.plans.canonical import DEFAULT_RUN_DATE, accepted, all_null, mark
+from settlekit.plans.canonical import DEFAULT_RUN_DATE, Selection, accepted, all_null, mark
 from settlekit.sources.tables import distinct_lines, read_table
 
 RECORD = ["rccservice", "rccpkey", "rccamount", "rccfee", "source_date", "batch_date"]
@@ -50,12 +50,12 @@ def annotate_parcel_txns(txns: DataFrame, run_date: dt.date | str) -> DataFrame:
     return mark(d, c("trns_date"), parse_mixed_date("trns_date"), all_null(c("tracking_code")))
 
 
-def normalize_parcel_txns(txns: DataFrame, run_date: dt.date | str) -> DataFrame:
+def normalize_parcel_txns(txns: DataFrame, run_date: dt.date | str, select: Selection = accepted) -> DataFrame:
     cols = ["file_name", "line_no", "tracking_code", "sub_product_name", "cost_price", "trns_date"] + RECORD
-    return accepted(annotate_parcel_txns(txns, run_date), cols)
+    return select(annotate_parcel_txns(txns, run_date), cols)
 
 
-def normalize_dropoff_internal(export: DataFrame, run_date: dt.date | str) -> DataFrame:
+def normalize_dropoff_internal(export: DataFrame, run_date: dt.date | str, select: Selection = accepted) -> DataFrame:
     """Internal drop-off export (``tracking_code, trns_date``): zero-amount records."""
     c = F.col
     d = distinct_lines(export).withColumns({
@@ -63,10 +63,10 @@ def normalize_dropoff_internal(export: DataFrame, run_date: dt.date | str) -> Da
         "batch_date": batch_date("file_name", "last8", run_date),
     })
     d = mark(d, c("trns_date"), parse_mixed_date("trns_date"), all_null(c("tracking_code")))
-    return accepted(d, ["file_name", "line_no", "tracking_code", "trns_date"] + RECORD)
+    return select(d, ["file_name", "line_no", "tracking_code", "trns_date"] + RECORD)
 
 
-def normalize_dropoff_kerry(sheet: DataFrame, run_date: dt.date | str) -> DataFrame:
+def normalize_dropoff_kerry(sheet: DataFrame, run_date: dt.date | str, select: Selection = accepted) -> DataFrame:
     """Courier drop-off sheet (``consignment_no, Drop_Date``): key is the trimmed consignment."""
     c = F.col
     d = distinct_lines(sheet).withColumns({
@@ -74,10 +74,10 @@ def normalize_dropoff_kerry(sheet: DataFrame, run_date: dt.date | str) -> DataFr
         "batch_date": F.lit(str(run_date)).cast("date"),
     })
     d = mark(d, c("Drop_Date"), parse_mixed_date("Drop_Date"), all_null(c("consignment_no")))
-    return accepted(d, ["file_name", "line_no", "consignment_no", "Drop_Date"] + RECORD)
+    return select(d, ["file_name", "line_no", "consignment_no", "Drop_Date"] + RECORD)
 
 
-def normalize_invoice_charges(freight: DataFrame, fuel: DataFrame, run_date: dt.date | str) -> DataFrame:
+def normalize_invoice_charges(freight: DataFrame, fuel: DataFrame, run_date: dt.date | str, select: Selection = accepted) -> DataFrame:
     """Internal freight and fuel-surcharge exports: one record set per charge."""
     c = F.col
     out = []
@@ -91,7 +91,7 @@ def normalize_invoice_charges(freight: DataFrame, fuel: DataFrame, run_date: dt.
             "batch_date": batch_date("file_name", "last8", run_date),
         })
         d = mark(d, c("trns_date"), parse_mixed_date("trns_date"), all_null(c("tracking_code")))
-        out.append(accepted(d, ["file_name", "line_no", "charge", "tracking_code"] + RECORD))
+        out.append(select(d, ["file_name", "line_no", "charge", "tracking_code"] + RECORD))
     return out[0].unionByName(out[1])
 
 
@@ -120,9 +120,9 @@ def annotate_flash_parcel_report(body: DataFrame, period_lines: DataFrame, run_d
     return mark(d, c("pickup_date"), parse_mixed_date("pickup_date"), all_null(c("tracking_number")))
 
 
-def normalize_flash_parcel_report(body: DataFrame, period_lines: DataFrame, run_date: dt.date | str) -> DataFrame:
+def normalize_flash_parcel_report(body: DataFrame, period_lines: DataFrame, run_date: dt.date | str, select: Selection = accepted) -> DataFrame:
     cols = ["file_name", "tracking_number", "pickup_total_cost", "pickup_date"] + RECORD + ["period", "source_type_name"]
-    return accepted(annotate_flash_parcel_report(body, period_lines, run_date), cols)
+    return select(annotate_flash_parcel_report(body, period_lines, run_date), cols)
 
 
 def invoice_grid(grid: DataFrame) -> DataFrame:
@@ -165,9 +165,9 @@ def annotate_courier_invoices(grid: DataFrame, run_date: dt.date | str) -> DataF
                 all_null(c("consignment")), extra={WIDTH_MISMATCH: c("width") != len(INVOICE_COLUMNS)})
 
 
-def normalize_courier_invoices(grid: DataFrame, run_date: dt.date | str) -> DataFrame:
+def normalize_courier_invoices(grid: DataFrame, run_date: dt.date | str, select: Selection = accepted) -> DataFrame:
     cols = ["file_name", "row_no", "consignment", "charge_type", "charge_amount", "pickup_date", "kex_account"] + RECORD
-    return accepted(annotate_courier_invoices(grid, run_date), cols)
+    return select(annotate_courier_invoices(grid, run_date), cols)
 
 
 def parcel_internal_job(spark: SparkSession, data_dir: str, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:

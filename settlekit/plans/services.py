@@ -298,25 +298,19 @@ QUARANTINE_REJECTS_SQL = " UNION ALL ".join([
         f"SELECT *, {epay.GATEWAY_LABEL_SQL} AS rccservice FROM (SELECT *, {epay.ORIGIN_LABEL_SQL} AS base "
         "FROM (SELECT DISTINCT * FROM gateway_payments)) WHERE "
         f"{epay.GATEWAY_LABEL_SQL} <> 'unknown'",
-        """CASE WHEN rccservice IN ('alipay-scb2', 'wechat-scb2') THEN payment_ref IS NULL
-                WHEN rccservice = 'jsk_vending' AND payment_sof = 'tmnwallet' THEN payment_ref IS NULL
-                WHEN rccservice IN ('pos', 'easy') AND payment_sof = 'tmnwallet-truemoney'
-                  THEN payment_ref IS NULL AND payment_gw_ref IS NULL
-                WHEN rccservice = 'pos' THEN payment_ref1 IS NULL
-                ELSE payment_ref1 IS NULL AND payment_ref2 IS NULL END""",
+        "false",
         reference_missing="payment_origin IS NULL"),
     _reject_sql(
         "wallet_settlements", "settlement_time",
         f"SELECT *, {epay.WALLET_LABEL_SQL} AS rccservice FROM (SELECT DISTINCT * FROM wallet_settlements) "
         f"WHERE {epay.WALLET_LABEL_SQL} <> 'unknown'",
-        """CASE WHEN rccservice = 'pos' THEN partner_transaction_id IS NULL AND transaction_id IS NULL
-                ELSE partner_transaction_id IS NULL END"""),
+        "false"),
     _reject_sql(
         "qr_settlements", "original_transaction_date",
         f"SELECT *, {epay.prefix_case_sql('ref2', epay.RULE_SET_C)} AS rccservice "
         f"FROM (SELECT DISTINCT * FROM qr_settlements) "
         f"WHERE {epay.prefix_case_sql('ref2', epay.RULE_SET_C)} <> 'unknown'",
-        "CASE WHEN rccservice = 'pos' THEN ref1 IS NULL ELSE ref1 IS NULL AND ref2 IS NULL END",
+        "false",
         reference_missing="ref2 IS NULL"),
     _reject_sql(
         "cod_orders", "sale_date",
