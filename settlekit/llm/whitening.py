@@ -116,18 +116,34 @@ def entries(column: pa.Array) -> np.ndarray:
 
 
 def total(rows: DataFrame, measure: Callable[[np.ndarray], np.ndarray], kind: str) -> np.ndarray:
-    """Sum over all vectors x of ``measure``, which maps some of them, as rows, to an array of fixed size."""
-    def batches(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summed = None
+    """Sum over all vectors x of ``measure``, which maps some of them, as rows, to a matrix of fixed size.
+
+    A task sends one row for each row of its sum, and those of equal place are added up before they
+    reach the driver.
+    """
+    shape = f"place long, x array<{kind}>"
+
+    def matrix_rows(summed: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if summed:
+            sizes = np.cumsum([0, *map(len, summed.values())])
+            values = pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.concatenate(list(summed.values()))))
+            yield pa.RecordBatch.from_arrays([pa.array(list(summed), pa.int64()), values], ["place", "x"])
+
+    def measured(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (np.atleast_2d(measure(entries(batch.column("x")))) for batch in found if batch.num_rows)
+        summed = sum(parts, 0)
+        yield from matrix_rows(dict(enumerate(summed)) if isinstance(summed, np.ndarray) else {})
+
+    def added_up(found: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        summed: dict[int, np.ndarray] = {}
         for batch in found:
             if batch.num_rows:
-                part = measure(entries(batch.column("x"))).ravel()
-                summed = part if summed is None else summed + part
-        if summed is not None:
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(summed))), pa.array(summed)], ["place", "value"])
+                for place, row in zip(batch.column("place").to_pylist(), entries(batch.column("x"))):
+                    summed[place] = summed.get(place, 0) + row
+        yield from matrix_rows(summed)
 
-    parts = rows.select("x").mapInArrow(batches, f"place long, value {kind}")
-    return parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")["value"].to_numpy()
+    sums = rows.select("x").mapInArrow(measured, shape).repartition("place").mapInArrow(added_up, shape).toArrow()
+    return np.array(sums.sort_by("place")["x"].to_pylist())
 
 
 def fit_whitening(rows: DataFrame, components: int = 16) -> Whitening | None:
@@ -139,18 +155,17 @@ def fit_whitening(rows: DataFrame, components: int = 16) -> Whitening | None:
     n = distinct.count()
     if not n:
         return None
-    sums = total(distinct, lambda x: x.sum(0), "long")
-    mean, d = sums / n, len(sums)
-    covariance = total(distinct, lambda x: (x - mean).T @ (x - mean), "double").reshape(d, d) / n
+    sums = total(distinct, lambda x: x.sum(0), "bigint")[0]
+    mean = sums / n
+    covariance = total(distinct, lambda x: (x - mean).T @ (x - mean), "double") / n
     if not np.trace(covariance) > 0:
         return None
     values, vectors = leading_components(covariance, components)
     real = values > 1e-12 * np.trace(covariance)
     fitted = Whitening(n, sums, vectors[real].T / np.sqrt(values[real]), values[real] / np.trace(covariance), 0.0)
-    k = int(real.sum())
-    centre = total(distinct, lambda x: fitted.project(x).sum(0), "double") / n
-    again = total(distinct, lambda x: (fitted.project(x) - centre).T @ (fitted.project(x) - centre), "double").reshape(k, k) / n
-    return fitted._replace(identity_error=float(np.abs(again - np.eye(k)).max()))
+    centre = total(distinct, lambda x: fitted.project(x).sum(0), "double")[0] / n
+    again = total(distinct, lambda x: (fitted.project(x) - centre).T @ (fitted.project(x) - centre), "double") / n
+    return fitted._replace(identity_error=float(np.abs(again - np.eye(len(again))).max()))
 
 
 def deviations(x: np.ndarray, fitted: Whitening) -> list[int | None]:
