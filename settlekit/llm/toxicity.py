@@ -190,7 +190,8 @@ def learn(docs: DataFrame, labels: DataFrame, rows_per_kind: int = 5000, most_ch
         return None
     shares = {kind: min(1.0, rows_per_kind / n) for kind, n in sizes.items()}
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.when(F.col("_toxic"), shares[True]).otherwise(shares[False]) * 1_000_000)
-    sample = docs.select("doc_id", "text").where(F.length("text") <= most_chars).join(chosen, "doc_id").toArrow().sort_by([("doc_id", "ascending")])
+    # About two times rows_per_kind ids, so they are sent to the documents and not the other way round.
+    sample = docs.select("doc_id", "text").where(F.length("text") <= most_chars).join(F.broadcast(chosen), "doc_id").toArrow().sort_by([("doc_id", "ascending")])
     return train(sample["text"].to_pylist(), sample["_toxic"].to_pylist(), (1 / shares[False], 1 / shares[True]))
 
 
