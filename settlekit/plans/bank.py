@@ -269,12 +269,10 @@ NO_DATA_SENTINEL = "NO DATA IN REPORT"
 
 def annotate_cimb_statement(sheet_rows: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
     """First sheet of zipped statement workbooks (``Status, Client Transaction No, ValueDateTime,
-    Amount``): files announcing no data are skipped before the status filter."""
+    Amount``): files whose first data cell announces no data are skipped before the status filter."""
     c = F.col
-    first_cell = F.col("Status")
-    no_data = (
-        sheet_rows.where(first_cell.contains(NO_DATA_SENTINEL)).select("file_name").distinct()
-    )
+    first_cells = sheet_rows.groupBy("file_name").agg(F.min_by("Status", "line_no").alias("first_cell"))
+    no_data = first_cells.where(c("first_cell").contains(NO_DATA_SENTINEL))
     d = sheet_rows.join(no_data, "file_name", "left_anti").where(strip("Status") == "Completed")
     d = d.withColumns({
         "rccservice": F.lit("CIMBDEPOSIT"),

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from result_rows import rows
-from settlekit.plans import cod, epay, services
+from settlekit.plans import bank, cod, epay, services
 from settlekit.plans.canonical import with_rejects
 from settlekit.plans.open_items import open_items_daily
 from settlekit.plans.publish import publish_outputs
@@ -149,3 +149,12 @@ def test_keys_that_hold_a_label_are_never_missing(spark):
     payments = spark.createDataFrame([("epay_local_20250301_0001.csv", 1, "junk", "site-bpos", "x", None, "r", None, None, None, "1")], fields)
     assert [r["_reasons"] for r in epay.annotate_gateway_payments(payments).collect()] == [["date_unreadable"]]
     assert services.KEY_MISSING == "key_missing"
+
+
+def test_only_the_first_cell_announces_a_file_without_data(spark):
+    sheet = spark.createDataFrame([
+        ("a_20250301.xlsx", 1, "NO DATA IN REPORT", None, None, None), ("a_20250301.xlsx", 2, "Completed", "K1", "2025-03-01", "1"),
+        ("b_20250301.xlsx", 1, " Completed ", "K2", "2025-03-01", "1"), ("b_20250301.xlsx", 2, "NO DATA IN REPORT", None, None, None),
+        ("b_20250301.xlsx", 3, "completed", "K3", "2025-03-01", "1")],
+        "file_name string, line_no long, Status string, `Client Transaction No` string, ValueDateTime string, Amount string")
+    assert rows(bank.normalize_cimb_statement(sheet), "rccpkey", "batch_date") == [("K2", dt.date(2025, 3, 1))]
