@@ -63,9 +63,11 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     """
     nodes = messages.select(_node("message_id").alias("node"), _node("parent_id").alias("up"), "score")
     parents = nodes.select(F.col("node").alias("up")).distinct()
-    known = nodes.join(parents.withColumn("found", F.lit(True)), "up", "left").select(
-        "node", F.when(F.col("found"), F.col("up")).alias("up"), F.col("node").alias("root"),
-        F.lit(1).cast("long").alias("size"), F.coalesce("score", F.lit(0.0)).alias("total"))
+    # First messages answer nothing. They stay out of the join, where all of them would meet in one task.
+    answers = nodes.where("up is not null").join(parents.withColumn("found", F.lit(True)), "up", "left").withColumn(
+        "up", F.when(F.col("found"), F.col("up")))
+    known = answers.drop("found").unionByName(nodes.where("up is null")).select(
+        "node", "up", F.col("node").alias("root"), F.lit(1).cast("long").alias("size"), F.coalesce("score", F.lit(0.0)).alias("total"))
     jumps = [settled(known)]
     most = jumps[0].count().bit_length()
     while len(jumps) <= most and not jumps[-1].where("up is not null").isEmpty():
@@ -75,7 +77,7 @@ def chosen_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
             "low.node", "high.up", F.coalesce("high.root", "low.root").alias("root"),
             (F.col("low.size") + F.coalesce("high.size", F.lit(0))).alias("size"),
             (F.col("low.total") + F.coalesce("high.total", F.lit(0.0))).alias("total")))))
-    leaves = jumps[-1].where("up is null").join(jumps[0].select(F.col("up").alias("node")), "node", "left_anti")
+    leaves = jumps[-1].where("up is null").join(jumps[0].where("up is not null").select(F.col("up").alias("node")), "node", "left_anti")
     ranks = Window.partitionBy("root").orderBy(F.desc(F.col("total") / F.col("size")), F.desc("size"), "node")
     best = leaves.withColumn("rank", F.row_number().over(ranks)).where(F.col("rank") <= branches)
     paths = best.select(F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("above"))
