@@ -22,6 +22,7 @@ from settlekit.operators.filters import ColumnRule, apply_rule_chain
 from settlekit.operators.grid import (
     SHEET_KEY, body_with_header, choose_sheet, distinct_grid, files_starting, header_row_cells, named, right_of,
 )
+from settlekit.operators.sheet_records import SheetLayout
 from settlekit.plans.canonical import DEFAULT_RUN_DATE, KEY_MISSING, Selection, accepted, all_null, mark
 from settlekit.sources.tables import distinct_lines, read_table
 
@@ -265,11 +266,11 @@ def buddhist_dates(rows: DataFrame, text_col: str = "thai_text") -> DataFrame:
 
 
 NO_DATA_SENTINEL = "NO DATA IN REPORT"
+CIMB_SHEET = SheetLayout(("Status", "Client Transaction No", "ValueDateTime", "Amount"))
 
 
 def annotate_cimb_statement(sheet_rows: DataFrame, run_date: dt.date | str = DEFAULT_RUN_DATE) -> DataFrame:
-    """First sheet of zipped statement workbooks (``Status, Client Transaction No, ValueDateTime,
-    Amount``): files whose first data cell announces no data are skipped before the status filter."""
+    """Records of the ``CIMB_SHEET`` of zipped statement workbooks: files whose first data cell announces no data are skipped before the status filter."""
     c = F.col
     first_cells = sheet_rows.groupBy("file_name").agg(F.min_by("Status", "line_no").alias("first_cell"))
     no_data = first_cells.where(c("first_cell").contains(NO_DATA_SENTINEL))

@@ -16,6 +16,7 @@ from settlekit.operators.classify import COURIER_ALIASES, RECONCILED_COURIERS, r
 from settlekit.operators.grid import (
     all_cells_null, body_with_header, choose_sheet, distinct_grid, files_starting, frame, header_row_cells, named, cell,
 )
+from settlekit.operators.sheet_records import SheetLayout
 from settlekit.plans.canonical import Selection, accepted, all_null, mark
 from settlekit.sources.tables import distinct_lines, read_table
 
@@ -92,8 +93,12 @@ def annotate_courier_sheet(rows: DataFrame, key_col: str, amount_col: str, date_
     return mark(d, c(dcol), parse_mixed_date(dcol), all_null(c(k)))
 
 
+FLASH_COD_SHEET = SheetLayout(("Tracking no.", "COD Amount", "Picked up DATE"), sheet_name="COD Detail")
+KERRY_COD_SHEET = SheetLayout(("Waybill No.", "COD Amount", "Pick-Up Date"), sheet_index=1)
+
+
 def normalize_flash_cod_sheet(rows: DataFrame, run_date: dt.date | str, select: Selection = accepted) -> DataFrame:
-    """Sheet ``COD Detail`` (``Tracking no.``, ``COD Amount``, ``Picked up DATE``)."""
+    """Records of a workbook's ``FLASH_COD_SHEET``, as ``sheet_records`` reads them."""
     d = annotate_courier_sheet(rows, "Tracking no.", "COD Amount", "Picked up DATE", "FLASH",
                                ("tracking_no", "cod_amount", "picked_up_date"), batch_date("file_name", "last8", run_date))
     cols = ["file_name", "line_no", "tracking_no", "cod_amount", "picked_up_date"] + CANONICAL + ["batch_date"]
@@ -101,7 +106,7 @@ def normalize_flash_cod_sheet(rows: DataFrame, run_date: dt.date | str, select:
 
 
 def normalize_kerry_cod_sheet(rows: DataFrame, run_date: dt.date | str, select: Selection = accepted) -> DataFrame:
-    """Second sheet (``Waybill No.``, ``COD Amount``, ``Pick-Up Date``), zero fee, run-date batch."""
+    """Records of a workbook's ``KERRY_COD_SHEET``: zero fee, run-date batch."""
     d = annotate_courier_sheet(rows, "Waybill No.", "COD Amount", "Pick-Up Date", "KEX",
                                ("waybill_no", "cod_amount", "pick_up_date"), F.lit(str(run_date)).cast("date"),
                                with_fee=True)

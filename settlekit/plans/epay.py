@@ -18,7 +18,9 @@ from settlekit.operators.classify import (
     UNKNOWN, GatewayRules, WalletRules, RULE_SET_A, RULE_SET_B, RULE_SET_C, prefix_label,
 )
 from settlekit.operators.grid import SHEET_KEY, cell, distinct_grid, header_found_by_marker, named, numeric_text
+from settlekit.operators.sheet_records import SheetLayout
 from settlekit.plans.canonical import Selection, accepted, mark
+from settlekit.sources.delimited import read_delimited
 from settlekit.sources.tables import distinct_lines, read_table
 
 REFERENCE_MISSING = "reference_missing"
@@ -69,6 +71,17 @@ def normalize_unsuccessful_payments(export: DataFrame, select: Selection = accep
     return select(annotate_gateway_payments(export), ["file_name", "line_no", *CANONICAL])
 
 
+# Columns of the partner's settlement files, which have no header line, in the order delivered.
+WECHAT_ALIPAY_COLUMNS = ["Merchant_ID", "Store_name", "TID", "TXN_Date", "TXN_Time", "Product", "Transaction_ID",
+                         "Transaction_number", "Approve_code", "Payment", "Amount", "MDR", "VAT", "MDR%"]
+
+
+def read_wechat_alipay(spark: SparkSession, path: str | list[str], null_text: str = "") -> DataFrame:
+    """Partner settlement rows of the files under ``path``, which are already unpacked (``null_text``: see read_delimited)."""
+    return read_delimited(spark, path, header=False, names=WECHAT_ALIPAY_COLUMNS, null_text=null_text,
+                          usecols=["Transaction_ID", "Product", "Amount", "TXN_Date"])
+
+
 def annotate_wechat_alipay(partner_rows: DataFrame) -> DataFrame:
     """Partner settlement rows (``Transaction_ID, Product, Amount, TXN_Date``) labelled by product."""
     c = F.col
@@ -133,8 +146,14 @@ def normalize_qr_settlements(lines: DataFrame, select: Selection = accepted) ->
     return select(annotate_qr_settlements(lines), cols)
 
 
+def scb_qr_sheet(sheet_name: str) -> SheetLayout:
+    """Layout of the named QR sheet; sheets named BBL... carry 6 rows above their header and 14 below the records."""
+    above, below = (6, 14) if sheet_name.startswith("BBL") else (0, 0)
+    return SheetLayout(("Ref. 1", "Ref. 2", "Amount", "Date"), sheet_name, skip_header=above, skip_footer=below)
+
+
 def annotate_scb_qr_sheet(rows: DataFrame) -> DataFrame:
-    """A QR workbook sheet (``Ref. 1, Ref. 2, Amount, Date``): rule set B on the trimmed reference."""
+    """Records of a workbook's ``scb_qr_sheet``: rule set B on the trimmed reference."""
     c = F.col
     d = distinct_lines(rows).withColumn("ref2", strip(c(quote("Ref. 2"))))
     d = d.withColumn("rccservice", prefix_label("ref2", RULE_SET_B)).where(c("rccservice") != UNKNOWN)

@@ -26,6 +26,7 @@ from settlekit.operators.filters import MATCH_TYPES, ColumnRule
 from settlekit.operators.grid import (
     all_cells_null, body_with_header, choose_sheet, files_starting, frame, header_row_cells, named,
 )
+from settlekit.operators.sheet_records import SheetLayout, warn_of_problems
 from settlekit.plans.canonical import DEFAULT_RUN_DATE, accepted, mark
 from settlekit.sources.tables import read_table
 
@@ -135,5 +136,9 @@ def normalize_multisheet(grid: DataFrame, specs: tuple[SheetSpec, ...] = DEFAULT
 
 
 def bank_multisheet_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return normalize_multisheet(read_table(spark, data_dir, "sheet_cells"))
+    grid = read_table(spark, data_dir, "sheet_cells")
+    for s in DEFAULT_SPECS:
+        layout = SheetLayout((s.date_column, s.amount_column), s.sheet_name, s.sheet_index, s.skip_header)
+        warn_of_problems(files_starting(grid, s.file_prefix), layout)
+    return normalize_multisheet(grid)
 

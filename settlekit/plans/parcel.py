@@ -16,6 +16,7 @@ from settlekit.operators.classify import FLASH_PRODUCTS, first_word_label, membe
 from settlekit.operators.grid import (
     SHEET_KEY, cell, choose_sheet, distinct_grid, files_starting, preamble_cell,
 )
+from settlekit.operators.sheet_records import SheetLayout
 from settlekit.plans.canonical import DEFAULT_RUN_DATE, Selection, accepted, all_null, mark
 from settlekit.sources.tables import distinct_lines, read_table
 
@@ -66,8 +67,11 @@ def normalize_dropoff_internal(export: DataFrame, run_date: dt.date | str, selec
     return select(d, ["file_name", "line_no", "tracking_code", "trns_date"] + RECORD)
 
 
+KERRY_DROPOFF_SHEET = SheetLayout(("consignment_no", "Drop_Date"), sheet_index=1)
+
+
 def normalize_dropoff_kerry(sheet: DataFrame, run_date: dt.date | str, select: Selection = accepted) -> DataFrame:
-    """Courier drop-off sheet (``consignment_no, Drop_Date``): key is the trimmed consignment."""
+    """Records of a workbook's ``KERRY_DROPOFF_SHEET``: key is the trimmed consignment."""
     c = F.col
     d = distinct_lines(sheet).withColumns({
         "rccservice": F.lit("KEX-DO"), "rccpkey": strip("consignment_no"), "rccamount": zero_amount(), "rccfee": zero_amount(),

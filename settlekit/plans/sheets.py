@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +11,9 @@ from settlekit.operators.grid import (
     SHEET_KEY, all_cells_null, body_with_header, cell, choose_sheet, distinct_grid, files_starting, frame,
     header_found_by_marker, header_row_cells, numeric_text, preamble_cell,
 )
+from settlekit.operators.sheet_records import SheetLayout, warn_of_problems
 from settlekit.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # Header row of each statement workbook layout, by file-name prefix.
 STATEMENT_HEADER_ROWS = {"ktb_stm_": 10, "bay_stm_": 0, "bbl_stm_": 5}
 
@@ -81,7 +78,7 @@ def file_metadata(grid: DataFrame, prefix: str = "Invoice_", row_no: int = 7, co
 
 
 def chosen_sheet(grid: DataFrame, sheet_name: str | None = None, sheet_index: int | None = 0) -> DataFrame:
-    """Rows of the chosen sheet of every workbook; a missing named sheet is a warning, not a failure."""
+    """Rows of the chosen sheet of every workbook; one without that sheet has none."""
     return choose_sheet(grid, sheet_name, sheet_index).select("file_name", "sheet_name", "row_no", "cells")
 
 
@@ -120,7 +117,9 @@ def project_trim_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_adjacent_column_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return adjacent_column(grid_of(spark, data_dir))
+    grid, anchor = grid_of(spark, data_dir), "Transaction Code"
+    warn_of_problems(files_starting(grid, "ktb_stm_"), SheetLayout((anchor,), skip_header=10))
+    return adjacent_column(grid, anchor)
 
 
 def filter_blank_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +138,10 @@ def join_file_metadata_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_metadata(grid_of(spark, data_dir))
 
 
-def scan_workbook_sheet_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return chosen_sheet(grid_of(spark, data_dir))
+def scan_workbook_sheet_job(spark: SparkSession, data_dir: str, sheet_name: str | None = None, sheet_index: int = 0) -> DataFrame:
+    grid = grid_of(spark, data_dir)
+    warn_of_problems(grid, SheetLayout(sheet_name=sheet_name, sheet_index=sheet_index))
+    return chosen_sheet(grid, sheet_name, sheet_index)
 
 
 def scan_workbook_framed_job(spark: SparkSession, data_dir: str) -> DataFrame:
