@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import reduce
 from re import _parser as regex_parser
 from typing import NamedTuple
 
@@ -40,6 +41,8 @@ RULES = (
 )
 BASE_KINDS = ("assign", "access", "hex")
 
+TRIGRAMS_AT_ONCE = 1 << 22
+
 
 def trigram_query(pattern: str) -> list[frozenset[str]] | None:
     """Trigrams that any match must hold, in lower case: all of one of the returned sets.
@@ -52,7 +55,7 @@ def trigram_query(pattern: str) -> list[frozenset[str]] | None:
     def walk(parts, ways):
         for op, value in parts:
             name = str(op)
-            if name == "LITERAL":
+            if name == "LITERAL" and value < 128:
                 ways = [(grams, run + chr(value).lower()) for grams, run in ways]
             elif name == "SUBPATTERN":
                 ways = walk(value[3], ways)
@@ -68,19 +71,46 @@ def trigram_query(pattern: str) -> list[frozenset[str]] | None:
     return None if frozenset() in sets else sorted(sets, key=sorted)
 
 
+def _codes(text: np.ndarray) -> np.ndarray:
+    """Every three neighbouring bytes as one number, with A-Z in lower case."""
+    wide = (text + 32 * ((text >= 65) & (text <= 90)).astype(np.uint8)).astype(np.int32)
+    return (wide[:-2] << 16) | (wide[1:-1] << 8) | wide[2:]
+
+
+def posting_lists(texts: pa.Array, grams: set[str]) -> dict[str, np.ndarray]:
+    """An inverted index of the texts' trigrams, in lower case: the ascending positions of the texts that hold each of ``grams``.
+
+    All trigrams of all texts are looked at, some millions at a time; those that no rule asks for are not kept.
+    """
+    texts = texts.cast(pa.large_string())
+    _, offsets, content = texts.buffers()
+    starts = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset) if len(texts) else np.zeros(1, np.int64)
+    content = np.frombuffer(content or b"", np.uint8)
+    names = sorted(grams)
+    codes = np.array([_codes(np.frombuffer(g.encode(), np.uint8))[0] for g in names], np.int32)
+    asked = np.zeros(1 << 24, bool)
+    asked[codes] = True
+    found = [np.empty(0, np.int64)]
+    for begin in range(int(starts[0]), int(starts[-1]) - 2, TRIGRAMS_AT_ONCE):
+        seen = _codes(content[begin:min(begin + TRIGRAMS_AT_ONCE + 2, int(starts[-1]))])
+        hits = np.flatnonzero(asked[seen])
+        rows = np.searchsorted(starts, hits + begin, "right") - 1
+        inside = hits + begin + 3 <= starts[rows + 1]
+        found.append(np.unique(np.searchsorted(codes, seen[hits[inside]]) * len(texts) + rows[inside]))
+    postings = np.unique(np.concatenate(found))
+    ends = np.searchsorted(postings, np.arange(len(names) + 1) * len(texts))
+    return {name: postings[ends[i]:ends[i + 1]] - i * len(texts) for i, name in enumerate(names)}
+
+
 def candidates(texts: pa.Array, rules: tuple[SecretRule, ...]) -> Iterator[tuple[SecretRule, np.ndarray]]:
-    """For each rule the positions of the texts that may match, from the trigrams' posting lists."""
+    """For each rule the positions of the texts that may match: posting lists intersected, then united."""
     queries = [trigram_query(r.pattern) for r in rules]
-    lowered = pc.ascii_lower(texts)
-    holds = {
-        gram: pc.match_substring(lowered, gram).to_numpy(zero_copy_only=False)
-        for gram in {g for q in queries if q for grams in q for g in grams}
-    }
+    postings = posting_lists(texts, {g for q in queries if q for grams in q for g in grams})
     for rule, query in zip(rules, queries):
         if query is None:
             yield rule, np.arange(len(texts))
         else:
-            yield rule, np.flatnonzero(np.any([np.all([holds[g] for g in grams], axis=0) for grams in query], axis=0))
+            yield rule, reduce(np.union1d, [reduce(np.intersect1d, [postings[g] for g in grams]) for grams in query])
 
 
 def secret_spans(texts: pa.Array, rules: tuple[SecretRule, ...]) -> list[list[tuple[int, int, int]]]:

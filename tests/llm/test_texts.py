@@ -5,6 +5,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,6 +39,16 @@ def test_best_path_equals_trying_all_paths():
         assert value(best[at]) == pytest.approx(max(value(p) for p in product(range(3), repeat=len(at))))
 
 
+@pytest.mark.parametrize("at_once", [1, 7, 1 << 22])
+def test_posting_lists_equal_a_search_of_every_text(monkeypatch, at_once):
+    monkeypatch.setattr(secrets, "TRIGRAMS_AT_ONCE", at_once)
+    texts = ["xabc", "ab", "c", "", "ABCabc", "aéabc", "bca", "xabc"]
+    for chosen in (pa.array(texts), pa.array(["abc", *texts]).slice(1), pa.array(texts[:0], pa.string())):
+        found = secrets.posting_lists(chosen, {"abc", "bca", "zzz"})
+        assert {g: list(rows) for g, rows in found.items()} == {
+            g: [i for i, t in enumerate(chosen.to_pylist()) if g in t.lower()] for g in ("abc", "bca", "zzz")}
+
+
 def test_secrets_equal_a_full_scan(spark):
     # Credentials below are made up.
     texts = [None, "", "no secrets", "Password: hunter22 and token=token:abcdef1", "AKIA" + "Q7" * 9 + " AKIA12", "x" + "0f" * 20,
