@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from result_rows import rows
-from settlekit.plans import bank, cod, epay, services
+from settlekit.plans import bank, cod, epay, reports, services
 from settlekit.plans.canonical import with_rejects
 from settlekit.plans.open_items import open_items_daily
 from settlekit.plans.publish import publish_outputs
@@ -158,3 +158,13 @@ def test_only_the_first_cell_announces_a_file_without_data(spark):
         ("b_20250301.xlsx", 3, "completed", "K3", "2025-03-01", "1")],
         "file_name string, line_no long, Status string, `Client Transaction No` string, ValueDateTime string, Amount string")
     assert rows(bank.normalize_cimb_statement(sheet), "rccpkey", "batch_date") == [("K2", dt.date(2025, 3, 1))]
+
+
+def test_statement_files_without_kept_rows_are_not_written(spark, tmp_path):
+    lines = spark.createDataFrame([("a.csv", 1), ("a.csv", 2), ("b.csv", 1)], "file_name string, line_no long")
+    for _ in range(2):
+        report = reports.write_kept(lines, lines.where("file_name = 'a.csv'").withColumn("note", F.lit('two\nlines, "quoted"')), "job", str(tmp_path))
+        assert rows(report, "job", "file_name", "kept", "written") == [("job", "a.csv", 2, True), ("job", "b.csv", 0, False)]
+        assert [p.name for p in (tmp_path / "job").iterdir() if not p.name.startswith(".")] == ["a.csv"]
+    nothing = reports.write_kept(lines, lines.where("line_no > 9"), "none", str(tmp_path))
+    assert {r.written for r in nothing.collect()} == {False}
