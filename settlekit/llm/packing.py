@@ -54,24 +54,28 @@ class TokenIds:
     def _pieces(self, word: str) -> bytes:
         return b"".join(t.id.to_bytes(4, "little") for t in self.tokenizer.model.tokenize(word.translate(self.letters)))
 
-    def _word(self, word: str) -> bytes:
-        lower = word.lower()
-        if self.plain and word.isalpha() and max(word) < "\u0250" and len(lower) == len(word):
-            return self._pieces(lower)
-        return self._encode([word])[0]
-
     def _learn(self, words: set[str]) -> None:
         """Remember the ids of new words; the comma or full stop after a word is a token of its own."""
         if len(self.known) > REMEMBERED_WORDS:
             self.known, self.older = {}, self.known
+        known, older, ended, mixed = self.known, self.older, [], []
         for word in words:
-            if (ids := self.known.get(word) or self.older.get(word)) is None:
-                stem = word[:-1]
-                if word[-1] in ",." and stem.isalpha():
-                    ids = (self.known.get(stem) or self._word(stem)) + (self.known.get(word[-1]) or self._word(word[-1]))
-                else:
-                    ids = self._word(word)
-            self.known[word] = ids
+            if word in known:
+                continue
+            if word in older:
+                known[word] = older[word]
+            elif word[-1] in ",." and word[:-1].isalpha():
+                ended.append(word)
+            else:
+                mixed.append(word)
+        mixed += {part for word in ended for part in (word[:-1], word[-1]) if part not in known}
+        for word in mixed if self.plain else ():
+            if word.isalpha() and max(word) < "\u0250" and len(lower := word.lower()) == len(word):
+                known[word] = self._pieces(lower)
+        mixed = [word for word in mixed if word not in known]
+        known.update(zip(mixed, self._encode(mixed)))
+        for word in ended:
+            known[word] = known[word[:-1]] + known[word[-1]]
 
     def __call__(self, text: str) -> bytes:
         if not self.by_word:
