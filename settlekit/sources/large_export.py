@@ -8,10 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BLOCK, AT = "_block", "_at"
+# Lines whose quotes one task counts through. Even stretches keep tasks small, however large the blocks are that are read.
+STRETCH_LINES = 100_000
+# The header is looked for in so many lines first; one that spans more is found in the whole file.
+HEADER_LINES = 1000
 
 
 def _before(value: Column) -> Column:
-    """Sum of ``value`` over the blocks before; blocks are few, one for each task that reads the file."""
+    """Sum of ``value`` over the blocks before; there is one row for each block, which stands for very many lines."""
     return F.coalesce(F.sum(value).over(Window.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
 
@@ -27,19 +31,20 @@ def numbered_lines(spark: SparkSession, path: str, charset: str = "UTF-8") -> Da
     # One row for each block goes to the lines.
     offsets = counts.select(BLOCK, "_first", _before(F.col("_n")).alias("_lines_before"), F.sum("_n").over(Window.partitionBy()).alias("lines"))
     return text.join(F.broadcast(offsets), BLOCK).select(
-        "line", BLOCK, AT, (F.col("_lines_before") + F.col(AT) - F.col("_first") + 1).alias("line_no"), "lines")
+        "line", (F.col("_lines_before") + F.col(AT) - F.col("_first") + 1).alias("line_no"), "lines")
 
 
-def records(lines: DataFrame, quote: str = '"') -> DataFrame:
+def records(lines: DataFrame, quote: str = '"', stretch: int = STRETCH_LINES) -> DataFrame:
     """Records from the lines of one file: record_no from 1, start_line and text, line breaks inside quotes kept.
 
-    A line starts a record if the number of quotes before it is even. Each block is summed up by its quotes and the
-    lines that would start a record if that number were even or odd at its beginning; so where the
-    file is cut makes no difference. Only lines of records that span several are grouped.
+    A line starts a record if the number of quotes before it is even. Each ``stretch`` of lines is summed up by its
+    quotes and the lines that would start a record if that number were even or odd at its beginning; so where
+    the file is cut makes no difference. Only lines of records that span several are grouped.
     """
     c = F.col
     quotes = F.length("line") - F.length(F.replace("line", F.lit(quote), F.lit("")))
-    inside = Window.partitionBy(BLOCK).orderBy(AT)
+    inside = Window.partitionBy(BLOCK).orderBy("line_no")
+    lines = lines.select("line", "line_no", F.floor(c("line_no") / stretch).alias(BLOCK))
     marked = lines.withColumn("_quotes", quotes).withColumn(
         "_even", F.coalesce(F.sum("_quotes").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)) % 2 == 0)
     blocks = marked.groupBy(BLOCK).agg(
@@ -63,9 +68,12 @@ def read_large_export(spark: SparkSession, path: str, skip_header: int = 0, skip
     makes one record of the rest of the file.
     """
     lines = numbered_lines(spark, path, charset)
-    body = records(lines.where((F.col("line_no") > skip_header) & (F.col("line_no") <= F.col("lines") - skip_footer)), quote)
+    framed = lines.where((F.col("line_no") > skip_header) & (F.col("line_no") <= F.col("lines") - skip_footer))
+    body = records(framed, quote)
     options = {"sep": sep, "quote": quote, "escape": quote}
-    header = body.where("record_no = 1").first()
+    header = records(framed.where(F.col("line_no") <= skip_header + HEADER_LINES), quote).where("record_no = 1").first()
+    if header is not None and header.text.count(quote) % 2:
+        header = body.where("record_no = 1").first()
     if header is None:
         raise ValueError(f"{path} has no header after {skip_header} lines")
     names = next(csv.reader([header.text], delimiter=sep, quotechar=quote))

@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from settlekit.sources.large_export import read_large_export
+from settlekit.sources.large_export import numbered_lines, read_large_export, records
 
 
 @pytest.mark.parametrize("block", [40, 300, 1 << 20])
@@ -40,3 +40,18 @@ def test_file_without_header_fails(spark, tmp_dir):
         file.write("only\n")
     with pytest.raises(ValueError):
         read_large_export(spark, f"{tmp_dir}/short.csv", skip_header=1)
+
+
+def test_even_stretches_make_no_difference(spark, tmp_dir):
+    with open(f"{tmp_dir}/export.csv", "w", encoding="utf-8") as file:
+        file.write("".join(f'{i},"a\nb"\n' if i % 3 else f"{i},c\n" for i in range(100)))
+    lines = numbered_lines(spark, f"{tmp_dir}/export.csv")
+    whole, cut = (sorted(map(tuple, records(lines, stretch=n).collect())) for n in (1000, 7))
+    assert whole == cut and [r[0] for r in cut] == list(range(1, 101))
+
+
+def test_header_longer_than_the_first_lines(spark, tmp_dir, monkeypatch):
+    monkeypatch.setattr("settlekit.sources.large_export.HEADER_LINES", 2)
+    with open(f"{tmp_dir}/export.csv", "w", encoding="utf-8") as file:
+        file.write('no,"a\n\n\nname"\n1,x\n')
+    assert read_large_export(spark, f"{tmp_dir}/export.csv").columns == ["record_no", "start_line", "no", "a\n\n\nname"]
