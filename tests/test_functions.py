@@ -148,3 +148,23 @@ def test_text_helpers(spark):
 def test_thai_digits_in_amount_column(spark):
     df = spark.createDataFrame([("๑,๒๓๔.๕",)], "v string").select(clean_amount(F.col("v")).alias("a"))
     assert f"{df.collect()[0].a:.2f}" == "1234.50"
+
+
+def test_strip_removes_all_unicode_white_space(spark):
+    spaces = "".join(x for x in map(chr, range(0x10000)) if x.isspace() and not "\x1c" <= x <= "\x1f")
+    texts = [f"{spaces}a{spaces}b{spaces}", spaces, "", None, "\x1c\u200bx\u180e"]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", strip("t")).collect()
+    assert [r[1] for r in sorted(rows)] == [f"a{spaces}b", "", "", None, texts[-1]]
+
+
+def test_reasons_are_built_only_where_they_are_read(spark):
+    from settlekit.plans.cod import annotate_cod_orders, normalize_cod_orders
+
+    # Made up for the test: one readable date, one unreadable.
+    lines = spark.createDataFrame([("a.csv", 1, "2025-03-01", "FLASH", "T1", "5.00"), ("a.csv", 2, "soon", "FLASH", "T2", "5.00")],
+                                  "file_name string, line_no int, sale_date string, courier string, tracking_code string, cod_amount string")
+    accepted = normalize_cod_orders(lines)
+    assert "array_sort" not in accepted._jdf.queryExecution().optimizedPlan().toString()
+    assert [r.line_no for r in accepted.collect()] == [1]
+    assert sorted((r.line_no, r._rejected, r._reasons) for r in annotate_cod_orders(lines).collect()) == [
+        (1, False, []), (2, True, ["date_unreadable"])]
